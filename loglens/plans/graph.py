@@ -21,7 +21,8 @@ from loglens.operators.lookup import maybe_broadcast
 
 def common_friends(edges: DataFrame, hot_degree: int = 10_000, salts: int = 32) -> DataFrame:
     """``person_a < person_b`` with the sorted distinct friends both list."""
-    e = edges.select("person", "friend").distinct()
+    # One edge subtree for every branch below, so Spark reuses its shuffles.
+    e = edges.select("person", "friend").where(F.col("person").isNotNull() & F.col("friend").isNotNull()).distinct()
     degrees = e.groupBy("friend").agg(F.count(F.lit(1)).alias("degree"))
     hot = maybe_broadcast(degrees.where(F.col("degree") > hot_degree).select("friend", F.lit(True).alias("hot")))
     tagged = e.join(hot, "friend", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
@@ -38,4 +39,6 @@ def common_friends(edges: DataFrame, hot_degree: int = 10_000, salts: int = 32)
         ).alias("salt"),
     )
     pairs = left.join(right, ["friend", "salt"]).where(F.col("person_a") < F.col("person_b"))
-    return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_set("friend")).alias("common_friends"))
+    # Edges are distinct and each shared friend matches in exactly one salt, so a
+    # plain list already holds each friend once.
+    return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("common_friends"))

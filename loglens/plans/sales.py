@@ -87,11 +87,24 @@ def broadcast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(items, names, "l_partkey", "left").select("l_orderkey", "l_linenumber", "l_partkey", "p_name")
 
 
+def full_join_nulls_aside(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Full outer equi-join in which rows with a null key skip the shuffle.
+
+    Null keys never match, but a shuffle join would still send all of them to one
+    partition; here they are added back unmatched instead.
+    """
+    lk, rk = F.col(left_key), F.col(right_key)
+    matched = left.where(lk.isNotNull()).join(right.where(rk.isNotNull()), lk == rk, "full")
+    left_nulls = left.where(lk.isNull())
+    right_nulls = right.where(rk.isNull())
+    return matched.unionByName(left_nulls, allowMissingColumns=True).unionByName(right_nulls, allowMissingColumns=True)
+
+
 def customer_orders_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join of customers and orders on the customer key."""
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
     orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_orderkey", "o_totalprice")
-    joined = customers.join(orders, customers["c_custkey"] == orders["o_custkey"], "full")
+    joined = full_join_nulls_aside(customers, orders, "c_custkey", "o_custkey")
     return joined.select(
         F.coalesce("c_custkey", "o_custkey").alias("custkey"), "c_name", "o_orderkey", "o_totalprice"
     )
