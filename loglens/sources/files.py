@@ -51,6 +51,24 @@ def partition_folders(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.regexp_replace(rel, "/[^/]*$", "").alias("folder")).distinct()
 
 
+# ---------------------------------------------------------------------------
+# delimited text and plain formats
+
+
+def delimited_scan(spark: SparkSession, path: str, sep: str, schema: str | StructType) -> DataFrame:
+    """Positional fields split on ``sep`` (one or more characters, such as ``::``),
+    typed by ``schema``; quotes are ordinary characters and bad fields become null."""
+    return spark.read.schema(schema).option("sep", sep).option("quote", "").option("mode", "PERMISSIVE").csv(path)
+
+
+def write_format(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write ``df`` as parquet, json, csv or text; text needs one string column, so
+    wider rows are written as one JSON line each."""
+    if fmt == "text" and (len(df.columns) != 1 or df.schema.fields[0].dataType.simpleString() != "string"):
+        df = df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+    df.write.mode(mode).format(fmt).save(path)
+
+
 # ---------------------------------------------------------------------------
 # relative paths
 

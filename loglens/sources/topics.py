@@ -74,3 +74,15 @@ def decode_ad_clicks(records: DataFrame) -> DataFrame:
         "ad_id",
         F.to_date(F.timestamp_millis(F.col("__ms").cast("bigint"))).alias("day"),
     )
+
+
+def encode_messages(df: DataFrame, key_cols: list[str], topic: str | None = None) -> DataFrame:
+    """Rows as keyed JSON messages: ``key`` joins the key columns with ``|``, ``value``
+    is the whole row as JSON, and ``topic`` names the destination when given.
+
+    The result has the column names a broker sink expects (``key``, ``value``,
+    ``topic``); a file sink can write the ``value`` column as text.
+    """
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
+    out = df.select(key.alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
+    return out.withColumn("topic", F.lit(topic)) if topic else out

@@ -195,3 +195,50 @@ def test_lateness_follows_record_order(spark):
         want = high is not None and end <= high - 10
         assert got[i] == want, (i, s)
         high = s if high is None else max(high, s)
+
+
+def test_keyed_upsert_modes(spark):
+    from loglens.operators.merges import keyed_upsert, prepend_lists, replace_groups
+
+    old = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    new = spark.createDataFrame([("b", 5), ("c", 7)], "k string, n long")
+    got = {m: {r.k: r.n for r in keyed_upsert(old, new, ["k"], ["n"], m).collect()} for m in ("add", "overwrite", "keep")}
+    assert got == {"add": {"a": 1, "b": 7, "c": 7}, "overwrite": {"a": 1, "b": 5, "c": 7}, "keep": {"a": 1, "b": 2, "c": 7}}
+    groups = replace_groups(
+        spark.createDataFrame([("x", 1), ("x", 2), ("y", 3)], "g string, v long"), spark.createDataFrame([("x", 9)], "g string, v long"), ["g"]
+    )
+    assert sorted(tuple(r) for r in groups.collect()) == [("x", 9), ("y", 3)]
+    lists = prepend_lists(
+        spark.createDataFrame([("u", ["b", "a"])], "k string, l array<string>"),
+        spark.createDataFrame([("u", ["d", None]), ("v", ["z"])], "k string, l array<string>"),
+        "k",
+        "l",
+    )
+    assert {r.k: r.l for r in lists.collect()} == {"u": ["d", None, "b", "a"], "v": ["z"]}
+
+
+def test_split_select_and_group_concat(spark):
+    from loglens.functions.aggregates import group_concat_distinct
+    from loglens.operators.labels import split_select
+
+    df = spark.range(6).withColumn("n", F.col("id"))
+    rules = {"even": F.col("n") % 2 == 0, "small": F.col("n") < 2}
+    assert sorted(r.n for r in split_select(df, rules, ["even"]).collect()) == [0, 2, 4]
+    assert sorted(r.n for r in split_select(df, rules, ["even", "small"]).collect()) == [0, 1, 2, 4]
+    vals = spark.createDataFrame([("g", "12"), ("g", "1"), ("g", "12"), ("g", None)], "g string, v string")
+    assert vals.groupBy("g").agg(group_concat_distinct("v").alias("s")).first().s == "1,12"
+
+
+def test_encode_messages_and_delimited_scan(spark, tmp_path):
+    from loglens.sources.files import delimited_scan, write_format
+    from loglens.sources.topics import encode_messages
+
+    df = spark.createDataFrame([(1, "a", 2.5)], "id int, name string, x double")
+    msg = encode_messages(df, ["id", "name"], "out").first()
+    assert (msg.key, msg.value, msg.topic) == ("1|a", '{"id":1,"name":"a","x":2.5}', "out")
+    path = tmp_path / "ratings.dat"
+    path.write_text('1::"toy"::5\n2::box::x\n')  # made-up rating lines for the test
+    rows = delimited_scan(spark, str(path), "::", "id int, item string, stars int").collect()
+    assert [tuple(r) for r in rows] == [(1, '"toy"', 5), (2, "box", None)]
+    write_format(df, str(tmp_path / "as_text"), "text")
+    assert spark.read.text(str(tmp_path / "as_text")).first().value == '{"id":1,"name":"a","x":2.5}'
