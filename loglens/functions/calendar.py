@@ -162,7 +162,7 @@ def action_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select("session_id", "first_time", "last_time", *[c.alias(n) for n, c in cols.items()])
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 _TIMES = "WITH t AS (SELECT DISTINCT action_time, strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts FROM user_actions)"
 

@@ -214,7 +214,7 @@ def buffered_batches(spark: SparkSession, data_dir: str, n: int = 2) -> DataFram
     return buffered_groups(read_table(spark, data_dir, "report_records"), n)
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 _REPORTS = """
 WITH r0 AS (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS j FROM report_records),

@@ -110,7 +110,7 @@ def customer_orders_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 GMV_DAILY_SQL = """
 SELECT CAST(o_orderdate AS DATE) AS dt, count(*) AS gmv_count,

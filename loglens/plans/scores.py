@@ -57,7 +57,7 @@ def country_score_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_scores(records, country_areas(read_table(spark, data_dir, "area_countries")))
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 COUNTRY_SCORE_ENRICH_SQL = """
 WITH r0 AS (SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value END AS j FROM score_records),

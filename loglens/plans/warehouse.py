@@ -227,7 +227,7 @@ def warehouse_kpi_load_job(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(f"{output_dir}/active_users")
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 _ACTIVITY = r"""
 WITH t AS (SELECT CASE WHEN json_valid(x) THEN x END AS j

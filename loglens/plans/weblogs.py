@@ -199,7 +199,7 @@ def priority_key_routing(spark: SparkSession, data_dir: str, n: int = 5, reserve
     return priority_buckets(phones, "phone", n, reserved)
 
 
-# reference SQL (DuckDB)
+# the same results in DuckDB SQL, used by the tests
 
 _ACCESS_TOKENS = """
 WITH l AS (SELECT *, CASE WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
