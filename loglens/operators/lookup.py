@@ -43,5 +43,19 @@ def lookup(
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join a fact table to a dimension with unique keys; facts never multiply."""
-    return fact.join(maybe_broadcast(dim, max_rows), on, how)
+    """Join a fact table to a dimension with unique keys; facts never multiply.
+
+    A small dimension is broadcast.  Otherwise, for a left join, fact rows with a
+    null key skip the shuffle (they cannot match, and would all land in one
+    partition) and come back with null dimension columns.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if small_enough(dim, max_rows):
+        return fact.join(F.broadcast(dim), keys, how)
+    if how != "left":
+        return fact.join(dim, keys, how)
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    matched = fact.where(~has_null).join(dim, keys, "left")
+    return matched.unionByName(fact.where(has_null), allowMissingColumns=True)

@@ -153,14 +153,17 @@ def traffic_totals(lines: DataFrame) -> DataFrame:
 
 
 def write_buckets_sorted(totals: DataFrame, path: str) -> None:
-    """One folder per bucket, rows ordered by total descending inside each file.
+    """One folder per bucket, rows ordered by total descending within the bucket.
 
-    Repartitioning by bucket sends each bucket to one writer task; the sort is
-    then local to that task.
+    Rows are range-partitioned on (bucket, total descending), so a large bucket is
+    spread over many writer tasks, each holding one contiguous range of totals.
+    Part files of a bucket, read in name order, give the bucket in total order;
+    equal totals all stay.
     """
+    order = [F.col("bucket"), F.col("sum_flow").desc(), F.col("phone")]
     (
-        totals.repartition("bucket")
-        .sortWithinPartitions("bucket", F.col("sum_flow").desc(), "phone")
+        totals.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(path)

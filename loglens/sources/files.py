@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglens.operators.lookup import lookup
 from loglens.session import scratch_path
 
 CODEC_EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "none": ""}
@@ -161,4 +162,4 @@ def tagged_file_join(spark: SparkSession, folder: str, fact_prefix: str = "order
         F.col("c0").try_cast("bigint").alias("product_id"), F.col("c1").alias("product_name")
     )
     names = products.groupBy("product_id").agg(F.max("product_name").alias("product_name"))
-    return facts.join(names, "product_id", "left").select("order_id", "product_name", "amount")
+    return lookup(facts, names, "product_id", "left").select("order_id", "product_name", "amount")

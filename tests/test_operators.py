@@ -242,3 +242,31 @@ def test_encode_messages_and_delimited_scan(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, '"toy"', 5), (2, "box", None)]
     write_format(df, str(tmp_path / "as_text"), "text")
     assert spark.read.text(str(tmp_path / "as_text")).first().value == '{"id":1,"name":"a","x":2.5}'
+
+
+def test_bucket_files_follow_total_order(spark, sf_small, tmp_path):
+    from loglens.plans import weblogs
+
+    out = str(tmp_path / "traffic")
+    totals = weblogs.traffic_totals_job(spark, sf_small, output_dir=out)
+    assert spark.read.parquet(out).count() == totals.count()
+    for bucket in range(5):
+        rows = (
+            spark.read.parquet(f"{out}/bucket={bucket}")
+            .withColumn("f", F.input_file_name())
+            .withColumn("i", F.monotonically_increasing_id())
+            .orderBy("f", "i")
+            .collect()
+        )
+        flows = [r.sum_flow for r in rows]
+        assert flows == sorted(flows, reverse=True)
+
+
+def test_lookup_keeps_null_keys_without_a_broadcast(spark):
+    from loglens.operators.lookup import lookup
+
+    facts = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k long, v string")
+    dim = spark.createDataFrame([(1, "one"), (3, "three")], "k long, name string")
+    for max_rows in (10, 1):  # broadcast, then the shuffle path
+        got = sorted((r.v, r.name) for r in lookup(facts, dim, "k", "left", max_rows=max_rows).collect())
+        assert got == [("a", "one"), ("b", None), ("c", None), ("d", None)]
