@@ -35,21 +35,31 @@ def pair_once(
 ) -> DataFrame:
     """Pairs of rows of side 0 and side 1 per key.
 
-    ``events`` holds both sides; ``side`` is 0 or 1; ``order`` must be a total
-    order within a key (rows equal in it are interchangeable) and ``block`` a
+    ``events`` holds both sides; ``side`` is 0 or 1; ``order`` orders a key's rows
+    (rows equal in it and in side are interchangeable copies) and ``block`` is a
     column that never decreases along it.  Returns ``key``, then ``a`` and ``b``
     structs of the ``payload`` columns of the side-0 and side-1 rows.
+
+    Copies are first collapsed into one row with a multiplicity, so every later
+    scan sees a strict order and places run boundaries identically.
     """
-    row = F.struct(*[F.col(p) for p in payload])
-    base = events.select(key, side, *order, block.alias("__blk"), row.alias("__row"))
-    first = prefix_scan(base, [key], list(order), F.col("__blk"), [Scan("__prev_side", "lag", F.col(side))])
-    starts = first.withColumn("__new_run", (F.col("__prev_side").isNull() | (F.col("__prev_side") != F.col(side))).cast("long"))
-    numbered = prefix_scan(starts, [key], list(order), F.col("__blk"), [Scan("__run", "sum", F.col("__new_run"))])
+    ords = [o.alias(f"__o{i}") for i, o in enumerate(order)]
+    ord_names = [f"__o{i}" for i in range(len(ords))]
+    base = events.select(key, F.col(side).alias("__side"), *ords, block.alias("__blk"), F.struct(*[F.col(p) for p in payload]).alias("__row"))
+    collapsed = base.groupBy(key, "__side", *ord_names, "__blk").agg(
+        F.count(F.lit(1)).alias("__copies"), F.first("__row").alias("__row")
+    )
+    strict = [F.col(c) for c in ord_names] + [F.col("__side")]
+    first = prefix_scan(collapsed, [key], strict, F.col("__blk"), [Scan("__prev_side", "lag", F.col("__side"))])
+    starts = first.withColumn(
+        "__new_run", (F.col("__prev_side").isNull() | (F.col("__prev_side") != F.col("__side"))).cast("long")
+    )
+    numbered = prefix_scan(starts, [key], strict, F.col("__blk"), [Scan("__run", "sum", F.col("__new_run"))])
 
-    pos = F.struct(*order)
+    pos = F.struct(*strict)
     runs = numbered.groupBy(key, "__run").agg(
-        F.first(side).alias("side"),
-        F.count(F.lit(1)).alias("__len"),
+        F.first("__side").alias("side"),
+        F.sum("__copies").alias("__len"),
         F.min_by("__row", pos).alias("__first"),
         F.max_by("__row", pos).alias("__last"),
         F.min("__blk").alias("__blk"),

@@ -14,7 +14,9 @@ slices of the order, for example arrival time truncated to the hour.  It then
    so a hot key's rows spread over as many tasks as it has blocks.
 
 The block column must never decrease along the order.  Using the leading order
-column (or a truncation of it) guarantees that.
+column (or a truncation of it) guarantees that.  When one scan's output feeds
+another, the order must be strict (no ties between different rows), because
+each scan sorts on its own and may break ties differently.
 """
 
 from __future__ import annotations

@@ -112,7 +112,7 @@ def test_attributes_read_and_set(spark):
 
 def _pair_brute(events):
     waiting, out = {}, []
-    for e in sorted(events, key=lambda e: e["order"]):
+    for e in sorted(events, key=lambda e: (e["order"], e["side"])):
         w = waiting.get(e["key"])
         if w is not None and w["side"] != e["side"]:
             a, b = (w, e) if w["side"] == 0 else (e, w)
@@ -129,10 +129,12 @@ def test_pair_once_matches_state_machine(spark):
     for i in range(500):
         key = 1 if rnd.random() < 0.5 else rnd.randint(2, 6)
         events.append({"key": key, "order": i, "side": rnd.randint(0, 1), "id": i, "t": i // 40})
-    df = spark.createDataFrame([Row(**e) for e in events])
-    pairs = pair_once(df, "key", "side", [F.col("order")], F.col("t"), ["id"]).collect()
-    got = sorted((r.key, r.a.id, r.b.id) for r in pairs)
-    assert got == _pair_brute(events)
+    events += [dict(e) for e in events if e["id"] % 7 == 0]  # exact copies: ties in the order
+    df = spark.createDataFrame([Row(**e) for e in events]).repartition(7)
+    for _ in range(3):
+        pairs = pair_once(df, "key", "side", [F.col("order")], F.col("t"), ["id"]).collect()
+        got = sorted((r.key, r.a.id, r.b.id) for r in pairs)
+        assert got == _pair_brute(events)
 
 
 def test_common_friends_with_salting_matches_brute_force(spark):
