@@ -160,3 +160,32 @@ def buffered_stream(records: DataFrame, n: int = 2) -> DataFrame:
         yield pd.DataFrame(out, columns=["topic_partition", "group_no", "first_offset", "last_offset", "values"])
 
     return records.groupBy("topic_partition").applyInPandasWithState(step, BUFFER_OUTPUT, BUFFER_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------------------
+# per-user page history
+
+
+HISTORY_OUTPUT = "topic_partition int, msg_offset bigint, user_id string, history string"
+HISTORY_STATE = "history string"
+
+
+def history_stream(pages: DataFrame, sep: str = " and ") -> DataFrame:
+    """After every page log, the user's whole page history so far (oldest first).
+
+    The state holds the joined text and grows with every log; it never expires.
+    """
+
+    def step(key, pdfs, state: GroupState):
+        rows = _gather(pdfs, ARRIVAL)
+        history = state.get[0] if state.exists else None
+        out = []
+        for tp, off, page in zip(rows.get("topic_partition", []), rows.get("msg_offset", []), rows.get("page", [])):
+            text = "null" if page is None or (isinstance(page, float) and pd.isna(page)) else str(page)
+            history = text if history is None else history + sep + text
+            out.append((tp, off, key[0], history))
+        if history is not None:
+            state.update((history,))
+        yield pd.DataFrame(out, columns=["topic_partition", "msg_offset", "user_id", "history"])
+
+    return pages.groupBy("user_id").applyInPandasWithState(step, HISTORY_OUTPUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
