@@ -78,22 +78,20 @@ def series_of(summary: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     the period ends among the latest 63 (weeks) or 270 (months) rows.
 
     The summary has one row per calendar day, so its ranking window is small.
+    One pass: each row emits the grains it belongs to, then one explode.
     """
-    if as_of is None:
-        limit = summary.agg(F.max("dt")).scalar()
-    else:
-        limit = F.to_date(F.lit(str(as_of)))
-    rows = summary.where(F.col("dt") <= limit)
+    rows = summary if as_of is None else summary.where(F.col("dt") <= F.to_date(F.lit(str(as_of))))
     newest = Window.partitionBy(F.lit(0)).orderBy(F.col("dt").desc())
-    ranked = rows.withColumn("__rn", F.row_number().over(newest))
-    day = ranked.where(F.col("dt") >= F.date_sub(limit, 9)).select(F.lit("day").alias("grain"), "dt", F.col("day_count").alias("active"))
-    week = ranked.where((F.col("__rn") <= 63) & ((F.col("__rn") == 1) | (F.col("is_weekend") == "Y"))).select(
-        F.lit("week").alias("grain"), "dt", F.col("wk_count").alias("active")
+    last = F.max("dt").over(Window.partitionBy(F.lit(0))) if as_of is None else F.to_date(F.lit(str(as_of)))
+    ranked = rows.withColumn("__rn", F.row_number().over(newest)).withColumn("__last", last)
+    rn = F.col("__rn")
+    grains = F.array(
+        F.when(F.col("dt") >= F.date_sub("__last", 9), F.struct(F.lit("day").alias("grain"), F.col("day_count").alias("active"))),
+        F.when((rn <= 63) & ((rn == 1) | (F.col("is_weekend") == "Y")), F.struct(F.lit("week").alias("grain"), F.col("wk_count").alias("active"))),
+        F.when((rn <= 270) & ((rn == 1) | (F.col("is_monthend") == "Y")), F.struct(F.lit("month").alias("grain"), F.col("mn_count").alias("active"))),
     )
-    month = ranked.where((F.col("__rn") <= 270) & ((F.col("__rn") == 1) | (F.col("is_monthend") == "Y"))).select(
-        F.lit("month").alias("grain"), "dt", F.col("mn_count").alias("active")
-    )
-    return day.unionByName(week).unionByName(month)
+    exploded = ranked.select("dt", F.explode(F.filter(grains, lambda g: g.isNotNull())).alias("g"))
+    return exploded.select(F.col("g.grain").alias("grain"), "dt", F.col("g.active").alias("active"))
 
 
 def active_user_series(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

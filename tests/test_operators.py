@@ -272,3 +272,18 @@ def test_lookup_keeps_null_keys_without_a_broadcast(spark):
     for max_rows in (10, 1):  # broadcast, then the shuffle path
         got = sorted((r.v, r.name) for r in lookup(facts, dim, "k", "left", max_rows=max_rows).collect())
         assert got == [("a", "one"), ("b", None), ("c", None), ("d", None)]
+
+
+def test_dashboard_series_with_as_of(spark):
+    import datetime as dt
+
+    from loglens.plans.warehouse import series_of
+
+    days = [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(d, i, 10 * i, 100 * i, "Y" if d.isoweekday() == 7 else "N", "Y" if (d + dt.timedelta(days=1)).day == 1 else "N") for i, d in enumerate(days)]
+    summary = spark.createDataFrame(rows, "dt date, day_count long, wk_count long, mn_count long, is_weekend string, is_monthend string")
+    got = {(r.grain, r.dt): r.active for r in series_of(summary, "2026-04-15").collect()}
+    day_rows = sorted(d for g, d in got if g == "day")
+    assert day_rows == [dt.date(2026, 4, 6) + dt.timedelta(days=i) for i in range(5)]  # Apr 6..10 exist, up to as_of
+    assert ("week", dt.date(2026, 4, 9)) in got and ("month", dt.date(2026, 3, 31)) in got
+    assert got[("month", dt.date(2026, 4, 9))] == 100 * 39
