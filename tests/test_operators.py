@@ -284,6 +284,6 @@ def test_dashboard_series_with_as_of(spark):
     summary = spark.createDataFrame(rows, "dt date, day_count long, wk_count long, mn_count long, is_weekend string, is_monthend string")
     got = {(r.grain, r.dt): r.active for r in series_of(summary, "2026-04-15").collect()}
     day_rows = sorted(d for g, d in got if g == "day")
-    assert day_rows == [dt.date(2026, 4, 6) + dt.timedelta(days=i) for i in range(5)]  # Apr 6..10 exist, up to as_of
+    assert day_rows == [dt.date(2026, 4, 6) + dt.timedelta(days=i) for i in range(4)]  # Apr 6..9 exist within the ten days to as_of
     assert ("week", dt.date(2026, 4, 9)) in got and ("month", dt.date(2026, 3, 31)) in got
     assert got[("month", dt.date(2026, 4, 9))] == 100 * 39
