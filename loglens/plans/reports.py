@@ -72,15 +72,31 @@ def report_unkeyed_totals(spark: SparkSession, data_dir: str, size: str = "5 sec
     return windowed_counts(_reports(spark, data_dir), size, keys=())
 
 
-def session_counts(reports: DataFrame, gap: str = "5 seconds") -> DataFrame:
-    """Per viewer, sessions closing after ``gap`` of event-time silence."""
-    agg = reports.groupBy("username", F.session_window("ts", gap).alias("s")).agg(F.count(F.lit(1)).alias("count"))
-    return agg.select("username", F.col("s.start").alias("window_start"), F.col("s.end").alias("window_end"), "count")
+def session_counts(reports: DataFrame, gap_seconds: int = 5) -> DataFrame:
+    """Per viewer, sessions closing after ``gap_seconds`` of event-time silence.
+
+    Gaps and islands on the blocked scan, so a very active viewer is split over
+    many tasks: each record's previous time (in ``dt`` order) marks a break when
+    the gap exceeds the limit, and a running count of breaks numbers the
+    sessions.  Records exactly ``gap_seconds`` apart stay in one session.
+    """
+    order = [F.col("ts"), *arrival_order()]
+    block = F.date_trunc("hour", F.col("ts"))
+    base = reports.select("username", "ts", *[c for c in ("arrival_ts", "topic_partition", "msg_offset")])
+    first = prefix_scan(base, ["username"], order, block, [Scan("__prev", "lag", F.col("ts"))])
+    gap = F.unix_micros("ts") - F.unix_micros("__prev") > F.lit(gap_seconds * 1_000_000)
+    flagged = first.withColumn("__break", F.coalesce(gap, F.lit(True)).cast("long"))
+    numbered = prefix_scan(flagged, ["username"], order, block, [Scan("__session", "sum", F.col("__break"))])
+    agg = numbered.groupBy("username", "__session").agg(
+        F.min("ts").alias("window_start"), F.max("ts").alias("__last"), F.count(F.lit(1)).alias("count")
+    )
+    end = F.col("__last") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    return agg.select("username", "window_start", end.alias("window_end"), "count")
 
 
-def report_session_windows(spark: SparkSession, data_dir: str, gap: str = "5 seconds") -> DataFrame:
+def report_session_windows(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
     """Session windows of viewing records per viewer."""
-    return session_counts(_reports(spark, data_dir), gap)
+    return session_counts(_reports(spark, data_dir), gap_seconds)
 
 
 def window_lists(reports: DataFrame, size: str = "5 seconds") -> DataFrame:
