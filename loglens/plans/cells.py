@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_n_per_group
@@ -36,12 +36,15 @@ def latest_cells(cells: DataFrame, max_versions: dict[str, int] = MAX_VERSIONS,
 
 
 def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Remove, for each deleted (row_key, family, qualifier), only its newest version."""
+    """Remove, for each deleted (row_key, family, qualifier), only its newest version.
+
+    The newest version of each deleted column is a partial max aggregate, so a
+    row with very many versions is never sorted in one task.
+    """
     collapsed = collapse_versions(cells)
-    newest = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc())
-    ranked = collapsed.withColumn("__v", F.row_number().over(newest))
-    gone = ranked.where(F.col("__v") == 1).join(deletes.select(*CELL_KEY).distinct(), CELL_KEY, "left_semi")
-    return ranked.join(gone.select(*CELL_KEY, "version"), [*CELL_KEY, "version"], "left_anti").drop("__v")
+    targets = collapsed.join(deletes.select(*CELL_KEY).distinct(), CELL_KEY, "left_semi")
+    gone = targets.groupBy(*CELL_KEY).agg(F.max("version").alias("version"))
+    return collapsed.join(gone, [*CELL_KEY, "version"], "left_anti")
 
 
 def _newest(family: str, qualifier: str) -> Column:
