@@ -92,12 +92,13 @@ def filter_cells(cells: DataFrame, filters: Sequence[tuple[str, str, str]]) -> D
 
 
 def filter_rows_by_cell(cells: DataFrame, family: str, qualifier: str, pattern: str, columns=ROW_COLUMNS) -> DataFrame:
-    """Whole rows whose newest value in one column matches ``pattern``; rows without it pass."""
-    rows = assemble_rows(cells, columns)
-    probe = assemble_rows(cells, [("__probe", family, qualifier)])
-    checked = rows.join(probe, "row_key", "left")
+    """Whole rows whose newest value in one column matches ``pattern``; rows without it pass.
+
+    The tested column is assembled in the same aggregation as the output columns.
+    """
+    rows = assemble_rows(cells, [*columns, ("__probe", family, qualifier)])
     keep = F.col("__probe").isNull() | F.col("__probe").rlike(pattern)
-    return checked.where(keep).drop("__probe")
+    return rows.where(keep).drop("__probe")
 
 
 def copy_columns(cells: DataFrame, columns: Sequence[tuple[str, str]], target: str | None = None) -> DataFrame:
