@@ -287,3 +287,10 @@ def test_dashboard_series_with_as_of(spark):
     assert day_rows == [dt.date(2026, 4, 6) + dt.timedelta(days=i) for i in range(4)]  # Apr 6..9 exist within the ten days to as_of
     assert ("week", dt.date(2026, 4, 9)) in got and ("month", dt.date(2026, 3, 31)) in got
     assert got[("month", dt.date(2026, 4, 9))] == 100 * 39
+
+
+def test_vectorized_function_in_sql(spark):
+    from loglens.plans.users import register_vectorized
+
+    register_vectorized(spark, "shout", lambda s: s.str.upper() + "!", "string")
+    assert spark.sql("SELECT shout('hi') AS x").first().x == "HI!"
