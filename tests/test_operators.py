@@ -294,3 +294,17 @@ def test_vectorized_function_in_sql(spark):
 
     register_vectorized(spark, "shout", lambda s: s.str.upper() + "!", "string")
     assert spark.sql("SELECT shout('hi') AS x").first().x == "HI!"
+
+
+def test_action_counters_fill_during_a_partitioned_write(spark, sf_small, tmp_path):
+    from oracle_compare import assert_same, duck
+
+    from loglens.plans.clickstream import ACTION_KIND_COUNTERS_SQL, counters_frame, observe_action_kinds
+    from loglens.sources.files import write_partitioned
+
+    actions = spark.read.parquet(f"{sf_small}/user_actions.parquet")
+    cities = spark.read.parquet(f"{sf_small}/city_areas.parquet")
+    observed, obs = observe_action_kinds(actions, cities)
+    write_partitioned(observed, str(tmp_path / "actions"), ["date"])
+    assert spark.read.parquet(str(tmp_path / "actions")).count() == actions.count()
+    assert_same(counters_frame(spark, obs), duck(sf_small), ACTION_KIND_COUNTERS_SQL)
