@@ -153,6 +153,16 @@ def late_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("topic_partition", "msg_offset", F.col("ts").alias("dt"), "type", "area", "window_end", "watermark")
 
 
+def late_report_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: parsable records, late records and the late share,
+    a measure of how far the sources lag behind event time."""
+    classified = classify_lateness(_reports(spark, data_dir))
+    per_hour = classified.groupBy(F.date_trunc("hour", "arrival_ts").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("late").alias("late_records")
+    )
+    return per_hour.withColumn("late_share", F.col("late_records") / F.col("records"))
+
+
 def running_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total records per type over the whole stream (every parsable JSON object counts)."""
     parsed = parse_reports(read_table(spark, data_dir, "report_records")).where(F.col("is_obj"))
@@ -284,6 +294,12 @@ c AS (SELECT *, coalesce(window_end <= watermark, false) AS late FROM m)
 
 EVENT_TIME_REPORT_SQL = _LATE + "SELECT window_end, type, area, count(*) AS count FROM c WHERE NOT late GROUP BY ALL"
 
+LATE_REPORT_RATE_SQL = _LATE + """
+SELECT date_trunc('hour', arrival_ts) AS arrival_hour, count(*) AS records, count(*) FILTER (WHERE late) AS late_records,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM c GROUP BY 1
+"""
+
 LATE_REPORT_RECORDS_SQL = _LATE + """
 SELECT topic_partition, msg_offset, ts AS dt, type, area, window_end, watermark FROM c WHERE late
 """
