@@ -28,7 +28,12 @@ QUERIES = [
     applogs.running_sum_per_event,
     applogs.count_sliding_window,
     reports.late_report_records,
+    reports.late_report_rate,
+    reports.report_session_windows,
     reports.seeded_totals_with_ttl,
+    applogs.running_history,
+    clickstream.stratified_session_sample,
+    clickstream.session_analysis_job,
     scores.country_score_enrich_job,
     tracking.explode_events,
     warehouse.active_users,
