@@ -104,6 +104,21 @@ def _words(data: np.ndarray, offsets: np.ndarray, row: int, word_bytes: np.ndarr
     return Words(row, np.searchsorted(starts, offsets), hashes, starts, ends, data, offsets)
 
 
+def stems(chunk: Words, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each size, in rising order, hashes of the first so many bytes of each word.
+
+    A word that is shorter than that counts as it is.
+    """
+    total, out = np.zeros(len(chunk.starts), _U64), []
+    codes, powers = np.append(_CODES[chunk.data], _U64(0)), _power_tables(sizes[-1])[0]
+    for i in range(sizes[-1]):
+        at = chunk.starts + i
+        total += codes[np.where(at < chunk.ends, at, len(codes) - 1)] * powers[i]
+        if i + 1 in sizes:
+            out.append(mix(total + _U64(i + 1)))
+    return out
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[[pa.Array], list[pa.Array]],

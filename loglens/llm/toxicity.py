@@ -2,8 +2,8 @@
 
 A cumulative-link model: one weight per word, shared by all grades, and one threshold per
 step from a grade to the next.  The chance to pass each threshold is logistic, and their
-sum is the expected severity.  Features are the distinct words of a text that stand out in
-toxic documents.
+sum is the expected severity.  Features are the distinct words of a text, and the beginnings
+of words, that stand out in toxic documents; beginnings catch inflected forms.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.batches import annotate, word_chunks
+from loglens.llm.batches import Words, annotate, stems, word_chunks
 from loglens.session import checkpoint_dir
 from loglens.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
 """Labelled documents that the model is fitted on, about: more are thinned by hash."""
 FEATURES = 4_096
-MIN_DOCUMENTS = 4
-"""Toxic documents that must hold a word before it can be a feature."""
+MIN_SHARE = 0.02
+"""Share of the toxic documents that must hold a feature; a family of copies has less."""
+RATIO = 4
+"""How many times as common in toxic documents as in clean ones a feature must be."""
 THRESHOLD = 0.5
+STEMS = (4, 5, 6, 7, 8, 10)
+"""Bytes of a word's beginning that are features too."""
 _SLOTS = 20
 
 
@@ -39,15 +43,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def _distinct_words(texts: pa.Array) -> list[pa.Array]:
+def _features(chunk: Words) -> np.ndarray:
+    """One row of feature hashes for each word, then for each size of beginning."""
+    return np.stack([chunk.hashes, *stems(chunk, STEMS)])
+
+
+def _distinct_features(texts: pa.Array) -> list[pa.Array]:
     out = []
     for chunk in word_chunks(texts):
-        signed = chunk.hashes.view(np.int64)
-        out += [np.unique(signed[a:b]) for a, b in zip(chunk.bounds[:-1], chunk.bounds[1:], strict=True)]
+        signed = _features(chunk).view(np.int64)
+        out += [np.unique(signed[:, a:b]) for a, b in zip(chunk.bounds[:-1], chunk.bounds[1:], strict=True)]
     return [pa.array(out, pa.list_(pa.int64()))]
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for a sparse 0/1 matrix given by its (row, column) entries."""
     levels = np.arange(2)
     passed = (grades[:, None] > levels).astype(float)
@@ -57,7 +66,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int
     for step in range(1, steps + 1):
         margin = np.bincount(rows, weights[columns], minlength=len(grades))
         error = balance * (_sigmoid(margin[:, None] - thresholds) - passed)
-        slope = np.bincount(columns, error.sum(axis=1)[rows], minlength=features) + 1e-4 * weights
+        slope = np.bincount(columns, error.sum(axis=1)[rows], minlength=features) + 1e-5 * weights
         slope = np.concatenate([slope, -error.sum(axis=0)])
         moments = [0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope**2]
         move = 0.1 * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -77,7 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     labels = labels.checkpoint()
     thin = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(max(labels.count(), 1))) < rows
     chosen = docs.where("text is not null").select("doc_id", "text").join(labels.where(thin), "doc_id")
-    seen = annotate(chosen, _distinct_words, "words array<long>", ["doc_id", "toxic"]).checkpoint()
+    seen = annotate(chosen, _distinct_features, "words array<long>", ["doc_id", "toxic"]).checkpoint()
     sizes = {r.toxic: r.n for r in seen.groupBy("row.toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = F.col("toxic_docs") / max(sizes.get(1, 0), 1), F.col("clean_docs") / max(sizes.get(0, 0), 1)
     share = (F.col("toxic_docs") + F.col("clean_docs")) / max(sum(sizes.values()), 1)
@@ -86,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     words = pairs.groupBy("word").agg(
         F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("clean_docs")
     ).withColumn("stands_out", (toxic - clean) / spread)
-    telling = words.where((F.col("toxic_docs") >= MIN_DOCUMENTS) & (F.col("stands_out") > 5))
+    telling = words.where((toxic >= MIN_SHARE) & (F.col("stands_out") > 5) & (toxic > RATIO * clean))
     telling = [r.word for r in telling.orderBy(F.desc("stands_out"), "word").limit(FEATURES).collect()]
     features = np.sort(np.array(telling, np.int64).view(np.uint64))
     slots = np.zeros(1 << _SLOTS, bool)
@@ -116,10 +125,11 @@ def grade(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataF
         known, severity = shared.value, []
         for chunk in word_chunks(texts):
             rows = len(chunk.bounds) - 1
-            at = np.flatnonzero(known.slots[chunk.hashes >> np.uint64(64 - _SLOTS)])
-            place = np.minimum(np.searchsorted(known.words, chunk.hashes[at]), max(len(known.words) - 1, 0))
-            hit = known.words[place] == chunk.hashes[at] if len(at) else np.zeros(0, bool)
-            row = np.searchsorted(chunk.bounds, at[hit], "right") - 1
+            found = _features(chunk).ravel()
+            at = np.flatnonzero(known.slots[found >> np.uint64(64 - _SLOTS)])
+            place = np.minimum(np.searchsorted(known.words, found[at]), max(len(known.words) - 1, 0))
+            hit = known.words[place] == found[at] if len(at) else np.zeros(0, bool)
+            row = np.searchsorted(chunk.bounds, at[hit] % max(len(chunk.hashes), 1), "right") - 1
             pairs = np.unique(np.stack([row, place[hit]], axis=1), axis=0)
             margin = np.bincount(pairs[:, 0], known.weights[pairs[:, 1]], minlength=rows) if len(pairs) else np.zeros(rows)
             severity.append(_sigmoid(margin[:, None] - known.thresholds).sum(axis=1))
