@@ -20,31 +20,29 @@ from pyspark.sql.window import Window
 from loglens.sources.tables import read_table
 
 SIMILARITY = 0.8
-CHAIN = 2
 RANGES = 20_000
 """Ranges of doc_id, at most, in which each document is put beside the next one."""
 
 #: Common words of English, German, French and Spanish.
-ANCHORS = (
-    "a an and are as at be by for from has he in is it its of on or that the this to was were which will with "
-    "als auf das dem den der des die ein eine für ist mit nicht sich und von zu "
-    "au avec ce dans de des du elle en est et il la le les par pas pour que qui sur un une "
-    "como con del el las los mi no para por que se su una y"
-)
+ANCHORS = "the of and to is der die das den und le la les de et el los que en un"
 
 
-def signatures(text: Column) -> Column:
-    """The distinct signatures of a text as an array of integers; null counts as empty."""
+def with_signatures(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the distinct signatures of a text as an array of integers; null counts as empty.
+
+    A signature is a hash of the two content words after a run of common words, with any
+    common words between the two.  Columns are added step by step, so each is computed once.
+    """
+    common = f"(?:{'|'.join(ANCHORS.split())}) "
+    chain = f"(?!{common})([^ ]+ (?:{common})*[^ ]*)"
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
-    anchors = "|".join(sorted(set(ANCHORS.split())))
-    marked = F.regexp_replace(words, f"(?<= )(?:(?:{anchors}) )+", "#")
-    chain = "((?:[^ ]+ ){1,%d})" % CHAIN
-    spots = F.regexp_extract_all(marked, F.lit(f"#(?={chain})"), F.lit(1))
-    pairs = F.regexp_extract_all(words, F.lit(f"(?<= )(?={chain})"), F.lit(1))
-    chains = F.when(F.contains(marked, F.lit("#")) & (F.length(marked) > 2), spots).otherwise(pairs)
-    chains = F.split(F.translate(F.array_join(chains, "|"), "#", ""), r"\|")
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
+    spots = F.regexp_extract_all("_words", F.lit(f" {common[:-1]}(?= {chain})"), F.lit(1))
+    pairs = F.regexp_extract_all("_words", F.lit("(?<= )(?=([^ ]+ [^ ]*))"), F.lit(1))
+    found = texts.withColumn("_words", words).withColumn("_spots", spots)
+    found = found.withColumn("_spots", F.when(F.size("_spots") > 0, F.col("_spots")).otherwise(pairs))
+    hashes = F.array_sort(F.array_distinct(F.transform("_spots", lambda c: F.hash(c))))
+    return found.withColumn(name, hashes).drop("_words", "_spots")
 
 
 def as_text(prints: Column) -> Column:
@@ -53,15 +51,15 @@ def as_text(prints: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two fingerprints, 0 to 1."""
+    """Jaccard similarity of two fingerprints, 0 to 1; two empty ones are alike."""
     shared = F.size(F.array_intersect(a, b))
-    return shared / (F.size(a) + F.size(b) - shared)
+    return F.coalesce(F.try_divide(shared, F.size(a) + F.size(b) - shared), F.lit(1.0))
 
 
 def similar_pairs(prints: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b, likeness) of distinct fingerprints that are similar enough, a < b.
 
-    ``prints`` has ``fingerprint``, an array as ``signatures`` makes it.  ``a`` and ``b`` are
+    ``prints`` has ``fingerprint``, an array as ``with_signatures`` makes it.  ``a`` and ``b`` are
     the fingerprints as text; documents with the same one are its class.  Two similar sets
     share one of their rarest signatures, and their sizes lie in the same or the next band.
     """
@@ -120,12 +118,12 @@ def fingerprint_stability(docs: DataFrame) -> DataFrame:
     texts count as empty.  Texts without words all have the same fingerprint.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = beside_next(texts.withColumn("spots", signatures(F.col("text"))), ["text", "spots"])
+    texts = beside_next(with_signatures(texts, "text", "spots"), ["text", "spots"])
     count = F.length("text")
     cut = F.floor(count / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), count - cut), F.substring("next_text", F.lit(1), cut))
     found = texts.select("doc_id", count.cast("long").alias("n_chars"), edited.alias("edited"), "spots", "next_spots")
-    found = found.withColumn("edited_spots", signatures(F.col("edited")))
+    found = with_signatures(found, "edited", "edited_spots")
     return found.select(
         "doc_id",
         "n_chars",

@@ -4,28 +4,21 @@ import random
 
 from pyspark.sql import functions as F
 
-from loglens.llm import spot_signatures
-from loglens.llm.spot_signatures import ANCHORS, as_text, fingerprint_stability, signatures, similar_pairs
+from loglens.llm.spot_signatures import fingerprint_stability, similar_pairs, with_signatures
 
 draw = random.Random(8)
 
 
-def plain_spots(text):
-    words = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in (text or "").lower()).split()
-    common = set(ANCHORS.split())
-    starts = [i + 1 for i, w in enumerate(words) if w in common and i + 1 < len(words) and words[i + 1] not in common]
-    chains = {tuple([w for w in words[i:] if w not in common][:2]) for i in starts}
-    return len(chains)
-
-
 def test_signatures_follow_common_words(spark):
-    texts = ["The quick and the brown fox, of old times", "x q z", "", None, "the", "The END", "und zwar über die Brücke"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", signatures(F.col("text")).alias("s")).collect()
-    assert [len(r.s) for r in rows] == [3, 3, 1, 1, 1, 1, 2]
-    assert plain_spots(texts[0]) == 3
+    texts = ["The quick and the brown fox, of old times", "x q z", "", None, "the", "The END", "und zwar is das Brücke"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [len(r.s) for r in with_signatures(rows, "text", "s").collect()]
+    assert found == [3, 3, 0, 0, 1, 1, 2]
+    same = spark.createDataFrame([("It is (quick) brown!",), ("the QUICK -- Brown",)], "text string")
+    assert len({tuple(r.s) for r in with_signatures(same, "text", "s").collect()}) == 1
 
 
-def test_edited_texts_and_neighbours(spark, sf_small, monkeypatch):
+def test_edited_texts_and_neighbours(spark, sf_small):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(-5, None), (10**12, ""), (10**12 + 1, "é"), (10**15, "abcé" * 9)], docs.schema)
     docs = docs.union(odd).withColumn("spots", F.lit(1))
