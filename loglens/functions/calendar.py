@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.exprs import ACTION_TIME_FORMAT, action_ts
+from loglens.functions.exprs import ACTION_TIME_FORMAT, action_ts, json_doc
 from loglens.sources.tables import read_table
 
 UTC = "UTC"
@@ -111,7 +111,7 @@ def parse_any(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
 def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the report records' ``dt`` text with the accepted formats."""
     records = read_table(spark, data_dir, "report_records")
-    doc = F.try_parse_json(F.col("msg_value"))
+    doc = json_doc("msg_value")
     is_obj = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     dt_text = F.when(is_obj, F.try_variant_get(doc, "$.dt", "string"))
     return records.select("topic_partition", "msg_offset", dt_text.alias("dt_text")).withColumn(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 ACTION_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"  # hour not zero-padded
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS13_PATTERN = r"^[0-9]{13}$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DIGITS13_PATTERN = r"\A[0-9]{13}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -86,12 +86,17 @@ def epoch_ms_ts(ms: str | Column) -> Column:
 def blank(text: str | Column) -> Column:
     """Null, empty or only white space."""
     c = col(text)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"[^\x00-\x20]")
 
 
 def json_doc(text: str | Column) -> Column:
-    """Parse JSON text into a VARIANT once; malformed text gives null."""
-    return F.try_parse_json(col(text))
+    """Parse JSON text into a VARIANT; malformed text, or more text after it, gives null.
+
+    The parser stops at the end of the first value, so the text is read as the only
+    element of an array.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]")))
+    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_json_object(doc: Column) -> Column:

@@ -1,9 +1,7 @@
 """Lookups against dimension tables.
 
-A dimension is broadcast only after its size has been checked: ``small_enough``
-counts at most ``max_rows + 1`` rows (a bounded job), and a larger dimension falls
-back to an ordinary shuffle join that adaptive execution may still turn into a
-broadcast at run time.
+Whether a dimension is broadcast is left to Spark, which knows its size in bytes, before
+or while the query runs; adaptive execution also splits the partitions of busy keys.
 """
 
 from __future__ import annotations
@@ -13,20 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast without asking the optimizer.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its checked size allows, else leave it as is."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
 def last_per_key(dim: DataFrame, key: str, order: Column, values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row that is last by ``order``.
 
@@ -36,26 +20,6 @@ def last_per_key(dim: DataFrame, key: str, order: Column, values: Sequence[str])
     return dim.groupBy(key).agg(picked).select(key, *[F.col("__last")[v].alias(v) for v in values])
 
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a fact table to a dimension with unique keys; facts never multiply.
-
-    A small dimension is broadcast.  Otherwise, for a left join, fact rows with a
-    null key skip the shuffle (they cannot match, and would all land in one
-    partition) and come back with null dimension columns.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if small_enough(dim, max_rows):
-        return fact.join(F.broadcast(dim), keys, how)
-    if how != "left":
-        return fact.join(dim, keys, how)
-    has_null = F.lit(False)
-    for k in keys:
-        has_null = has_null | F.col(k).isNull()
-    matched = fact.where(~has_null).join(dim, keys, "left")
-    return matched.unionByName(fact.where(has_null), allowMissingColumns=True)
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join a fact table to a dimension with unique keys; facts never multiply."""
+    return fact.join(dim, [on] if isinstance(on, str) else list(on), how)

@@ -1,14 +1,9 @@
 """Shared friends: for every two people, the friends both of them list.
 
-Edges are directed ``(person, friend)``.  Two people share a friend when both
-list it, so candidate pairs come from a self-join of the edges on ``friend``.
-A friend listed by n people yields n(n-1)/2 pairs, all of which belong in the
-output; what must not happen is that one task builds all of them.  Friends
-whose degree passes ``hot_degree`` are therefore salted: their left-side edges
-are spread over ``salts`` buckets by a hash of the person and their right-side
-edges are copied to every bucket, so the pairs of one popular friend are built
-by ``salts`` tasks.  The hot-friend list is bounded by edges / hot_degree and
-is broadcast only after its size is checked.
+Edges are directed ``(person, friend)``.  Two people share a friend when both list it, so
+pairs come from a self-join of the edges on ``friend``.  A friend listed by n people yields
+n(n-1)/2 pairs, all of which belong in the output; adaptive execution splits the join of a
+popular friend over several tasks.
 """
 
 from __future__ import annotations
@@ -16,29 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.lookup import maybe_broadcast
 
-
-def common_friends(edges: DataFrame, hot_degree: int = 10_000, salts: int = 32) -> DataFrame:
+def common_friends(edges: DataFrame) -> DataFrame:
     """``person_a < person_b`` with the sorted distinct friends both list."""
-    # One edge subtree for every branch below, so Spark reuses its shuffles.
-    e = edges.select("person", "friend").where(F.col("person").isNotNull() & F.col("friend").isNotNull()).distinct()
-    degrees = e.groupBy("friend").agg(F.count(F.lit(1)).alias("degree"))
-    hot = maybe_broadcast(degrees.where(F.col("degree") > hot_degree).select("friend", F.lit(True).alias("hot")))
-    tagged = e.join(hot, "friend", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
-    left = tagged.select(
-        F.col("person").alias("person_a"),
-        "friend",
-        F.when(F.col("hot"), F.pmod(F.xxhash64("person"), F.lit(salts))).otherwise(F.lit(0)).cast("long").alias("salt"),
-    )
-    right = tagged.select(
-        F.col("person").alias("person_b"),
-        "friend",
-        F.explode(
-            F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast("array<bigint>")
-        ).alias("salt"),
-    )
-    pairs = left.join(right, ["friend", "salt"]).where(F.col("person_a") < F.col("person_b"))
-    # Edges are distinct and each shared friend matches in exactly one salt, so a
-    # plain list already holds each friend once.
+    listed = edges.select("person", "friend").where("person is not null and friend is not null").distinct()
+    left, right = (listed.withColumnRenamed("person", f"person_{side}") for side in "ab")
+    pairs = left.join(right, "friend").where(F.col("person_a") < F.col("person_b"))
+    # Edges are distinct, so a plain list already holds each friend once.
     return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("common_friends"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.exprs import json_string
+from loglens.functions.exprs import json_string, json_type
 from loglens.operators.lookup import lookup
 from loglens.sources.tables import read_table
 from loglens.sources.topics import with_json
@@ -38,7 +38,7 @@ def score_elements(records: DataFrame) -> DataFrame:
         "dt",
         "country_code",
         json_string(e, "$.type").alias("type"),
-        F.try_variant_get(e, "$.score", "double").alias("score"),
+        F.when(json_type(e, "$.score") != "BOOLEAN", F.try_variant_get(e, "$.score", "double")).alias("score"),
         json_string(e, "$.level").alias("level"),
     )
 

@@ -15,16 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.exprs import DIGITS13_PATTERN, json_string
+from loglens.functions.exprs import DIGITS13_PATTERN, json_doc, json_string
 from loglens.plans import sales
 from loglens.plans.tracking import jvm_trim
+from loglens.sources.files import fresh_folder
 from loglens.sources.tables import read_table
 
 
 def device_activity(lines: DataFrame) -> DataFrame:
     """Distinct (mid, dt) device-days from start lines: JSON objects with en = start,
     a non-empty mid and a 13-digit client time t."""
-    doc = F.try_parse_json(jvm_trim(F.col("line")))
+    doc = json_doc(jvm_trim(F.col("line")))
     parsed = lines.select(doc.alias("doc")).where(F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)))
     mid = json_string(F.col("doc"), "$.mid")
     t = json_string(F.col("doc"), "$.t")
@@ -184,7 +185,8 @@ def city_day_grid(actions: DataFrame, cities: DataFrame, start: str = "2026-03-0
     """
     dates = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     grid = cities.select("city_id", "city_name", "area", F.explode(dates).alias("dt"))
-    counts = actions.groupBy("city_id", F.try_to_date("date").alias("dt")).agg(F.count(F.lit(1)).alias("actions"))
+    ranged = actions.where(F.col("date").between(start, end))
+    counts = ranged.groupBy("city_id", F.try_to_date("date").alias("dt")).agg(F.count(F.lit(1)).alias("actions"))
     joined = grid.join(counts, ["city_id", "dt"], "left")
     return joined.select("city_id", "city_name", "area", "dt", F.coalesce("actions", F.lit(0)).cast("long").alias("actions"))
 
@@ -197,15 +199,14 @@ def city_day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_kpi_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the dashboard's summary tables.
 
-    With ``output_dir`` it writes active users, retention rates and matrix, daily
-    conversion, daily and quarterly sales and sales per province, one folder each.
+    Writes active users, retention rates and matrix, daily conversion, daily and quarterly
+    sales and sales per province, one folder each under ``output_dir`` (default: a new
+    folder on shared storage).
     The device activity is persisted because four tables read it.  Returns the
     active-user table.
     """
-    activity = _activity(spark, data_dir)
-    if output_dir is None:
-        return active_device_counts(activity)
-    activity = activity.persist()
+    output_dir = output_dir or fresh_folder(spark, "warehouse-kpis")
+    activity = _activity(spark, data_dir).persist()
     try:
         actives = active_device_counts(activity)
         rates = retention(activity)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.exprs import INTEGER_PATTERN, line_tokens, plain_split
 from loglens.operators.ranking import ranked_top_n
+from loglens.sources.files import fresh_folder
 from loglens.sources.tables import read_table
 
 
@@ -108,8 +109,8 @@ def route_by_marker(lines: DataFrame, marker: str = "probe-bot") -> DataFrame:
 def route_lines_by_marker(spark: SparkSession, data_dir: str, marker: str = "probe-bot", output_dir: str | None = None) -> DataFrame:
     """Route distinct access-log lines into two outputs; one folder per route when written."""
     routed = route_by_marker(read_table(spark, data_dir, "access_log_lines"), marker)
-    if output_dir is not None:
-        routed.write.mode("overwrite").partitionBy("route").text(output_dir)
+    output_dir = output_dir or fresh_folder(spark, "routed-lines")
+    routed.write.mode("overwrite").partitionBy("route").text(output_dir)
     return routed
 
 
@@ -171,11 +172,14 @@ def write_buckets_sorted(totals: DataFrame, path: str) -> None:
 
 
 def traffic_totals_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total bytes per phone, split into prefix buckets and sorted within each."""
+    """Total bytes per phone, split into prefix buckets and sorted within each.
+
+    The buckets are written under ``output_dir`` (default: a new folder on shared storage).
+    """
     totals = traffic_totals(read_table(spark, data_dir, "flow_log_lines"))
-    if output_dir is not None:
-        write_buckets_sorted(totals, output_dir)
-    return totals
+    output_dir = output_dir or fresh_folder(spark, "traffic-buckets")
+    write_buckets_sorted(totals, output_dir)
+    return spark.read.schema(totals.schema).parquet(output_dir).select(totals.columns)
 
 
 def java_prefix_hash(text: Column, length: int = 3) -> Column:

@@ -121,7 +121,7 @@ def recompress(spark: SparkSession, src: str, dst: str, codec: str = "gzip") ->
     lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(src)
     named = lines.select(strip_codec_extension(relative_path(F.col("_metadata.file_path"), src)).alias("file_name"), "value")
     named.write.mode("overwrite").option("compression", codec).partitionBy("file_name").text(dst)
-    back = spark.read.option("lineSep", "\n").text(dst)
+    back = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(dst)
     return back.select("file_name", F.col("value").alias("line"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.exprs import DIGITS13_PATTERN, INTEGER_PATTERN, is_json_object, plain_split
+from loglens.functions.exprs import DIGITS13_PATTERN, INTEGER_PATTERN, is_json_object, json_doc, plain_split
 
 ARRIVAL_ORDER = ["arrival_ts", "topic_partition", "msg_offset"]
 
@@ -33,7 +33,7 @@ def micro_batch_start(seconds: int = 5) -> Column:
 
 def with_json(records: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed value, a VARIANT) and ``is_obj`` (it is a JSON object)."""
-    doc = F.try_parse_json(F.col("msg_value"))
+    doc = json_doc("msg_value")
     return records.withColumn("doc", doc).withColumn("is_obj", is_json_object(F.col("doc")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.exprs import DIGITS13_PATTERN, json_string, json_type
+from loglens.functions.exprs import DIGITS13_PATTERN, json_doc, json_string, json_type
 from loglens.plans.tracking import validate_lines
 
 VISIT_PARTIAL_SCHEMA = "minute timestamp, language string, mid string, views bigint"
@@ -46,7 +46,7 @@ def start_minute_visits(lines: DataFrame, checkpoint: str, partial_dir: str, tri
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parts = F.split(F.col("line"), r"\|", -1)
-        doc = F.try_parse_json(F.get(parts, 1))
+        doc = json_doc(F.get(parts, 1))
         base = batch.select(F.size(parts).alias("n"), F.get(parts, 0).alias("ms"), doc.alias("doc"))
         has_cm = F.coalesce(json_type(F.col("doc"), "$.cm").startswith("OBJECT"), F.lit(False))
         ok = base.where((F.col("n") == 2) & F.col("ms").rlike(DIGITS13_PATTERN) & has_cm)

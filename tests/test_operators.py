@@ -137,12 +137,12 @@ def test_pair_once_matches_state_machine(spark):
         assert got == _pair_brute(events)
 
 
-def test_common_friends_with_salting_matches_brute_force(spark):
+def test_common_friends_matches_brute_force(spark):
     rnd = random.Random(11)
     edges = {(p, f) for p in range(30) for f in range(12) if rnd.random() < 0.3}
     edges |= {(p, 99) for p in range(30)}  # friend 99 is listed by everyone: a hot friend
     df = spark.createDataFrame(sorted(edges), "person long, friend long")
-    got = {(r.person_a, r.person_b): r.common_friends for r in graph.common_friends(df, hot_degree=5, salts=4).collect()}
+    got = {(r.person_a, r.person_b): r.common_friends for r in graph.common_friends(df).collect()}
     lists = {}
     for p, f in edges:
         lists.setdefault(p, set()).add(f)
@@ -264,13 +264,13 @@ def test_bucket_files_follow_total_order(spark, sf_small, tmp_path):
         assert flows == sorted(flows, reverse=True)
 
 
-def test_lookup_keeps_null_keys_without_a_broadcast(spark):
+def test_lookup_keeps_null_keys_with_any_join(spark):
     from loglens.operators.lookup import lookup
 
     facts = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k long, v string")
     dim = spark.createDataFrame([(1, "one"), (3, "three")], "k long, name string")
-    for max_rows in (10, 1):  # broadcast, then the shuffle path
-        got = sorted((r.v, r.name) for r in lookup(facts, dim, "k", "left", max_rows=max_rows).collect())
+    for joined in (lookup(facts, dim, "k"), lookup(facts, dim.hint("merge"), "k")):
+        got = sorted((r.v, r.name) for r in joined.collect())
         assert got == [("a", "one"), ("b", None), ("c", None), ("d", None)]
 
 
