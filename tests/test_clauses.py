@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.exprs import blank, integer_or_null, is_json_object, json_doc
-from loglens.plans import clickstream, scores, tracking
+from loglens.plans import clickstream, exports, scores, tracking
 from loglens.plans.clickstream import SessionParams
 from loglens.sources.files import recompress
 from loglens.streaming.ads import AdClickStream
@@ -118,3 +118,18 @@ def test_cohort_filters(spark, options, expected):
     )
     found = clickstream.cohort_sessions(actions, profiles, SessionParams(**(everyone | options)))
     assert {r.session_id for r in found.collect()} == expected
+
+
+def test_profiles_survive_every_format_and_the_database(spark, tmp_path):
+    names = ["a", "", None, " edge ", 'q"uo,te', "back\\slash\\", "Zoë", "two\nlines", '"', "x" * 40000]
+    rows = [(i * 10**9 - 7, n, n, i, None, n, "male") for i, n in enumerate(names)] + [(5, "n", "n", None, None, None, None)]
+    fields = "user_id long, username string, name string, age int, professional string, city string, sex string"
+    spark.createDataFrame(rows, fields).coalesce(1).write.parquet(str(tmp_path / "user_profiles.parquet"))
+    found = [tuple(r) for r in exports.format_round_trip(spark, str(tmp_path)).collect()]
+    for name in ("json", "csv", "parquet"):
+        assert sorted((r[1:] for r in found if r[0] == name), key=repr) == sorted(rows, key=repr)
+    lines = [line for r in rows for line in (r[2] or "").split("\n")]
+    assert sorted(r[3] for r in found if r[0] == "text") == sorted(lines)
+    read = exports.jdbc_partitioned_read(spark, str(tmp_path), table="profiles_of_test")
+    assert read.rdd.getNumPartitions() > 1
+    assert sorted((tuple(r) for r in read.collect()), key=repr) == sorted((r for r in rows if (r[3] or 0) > 1), key=repr)
