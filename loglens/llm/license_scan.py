@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.batches import annotate, mix, word_chunks
-from loglens.llm.passages import _combined as combined
+from loglens.llm.passages import combined
 from loglens.sources.tables import read_table
 
 SHINGLE = 5

@@ -38,7 +38,7 @@ _SUFFIXES = "shared long, doc_id long, version int, place int, edges binary"
 _MATCHES = "doc_id long, version int, first int, last int, copy_of long"
 
 
-def _combined(hashes: np.ndarray, size: int) -> np.ndarray:
+def combined(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive words."""
     total, done, level, width = np.zeros(len(hashes) - size + 1, _U64), 0, hashes, 1
     while width <= size:
@@ -77,7 +77,7 @@ def suffixes(chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     steps = np.concatenate([np.arange(-1, -EDGE - 1, -1), np.arange(SHARED, SHARED + EDGE)])
     near = places[:, None] + steps
     edges = np.where((near >= bounds[row][:, None]) & (near < bounds[row + 1][:, None]), short[near + EDGE], 0)
-    return row, places - bounds[row], _combined(hashes, SHARED)[places], edges.astype(np.uint16)
+    return row, places - bounds[row], combined(hashes, SHARED)[places], edges.astype(np.uint16)
 
 
 def _fixed_binary(rows: np.ndarray) -> pa.Array:
