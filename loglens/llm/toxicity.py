@@ -85,7 +85,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.checkpoint()
     thin = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(max(labels.count(), 1))) < rows
-    chosen = docs.where("text is not null").select("doc_id", "text").join(labels.where(thin), "doc_id")
+    few = F.broadcast(labels.where(thin))  # about ``rows`` pairs of numbers
+    chosen = docs.where("text is not null").select("doc_id", "text").join(few, "doc_id")
     seen = annotate(chosen, _distinct_features, "words array<long>", ["doc_id", "toxic"]).checkpoint()
     sizes = {r.toxic: r.n for r in seen.groupBy("row.toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = F.col("toxic_docs") / max(sizes.get(1, 0), 1), F.col("clean_docs") / max(sizes.get(0, 0), 1)
