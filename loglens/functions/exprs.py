@@ -54,6 +54,12 @@ def integer_or_null(text: str | Column) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
+def id_list(text: str | Column) -> Column:
+    """The integers of a comma-joined list, in order; spaces around them and other tokens go."""
+    ids = F.transform(F.split(col(text), ","), lambda t: integer_or_null(F.trim(t)))
+    return F.filter(ids, lambda i: i.isNotNull())
+
+
 def action_ts(c: str | Column = "action_time") -> Column:
     """Parse an action time text (``yyyy-MM-dd H:mm:ss``) in the session zone (UTC)."""
     return F.try_to_timestamp(col(c), F.lit(ACTION_TIME_FORMAT))

@@ -93,9 +93,9 @@ def prefix_scan(
             offsets.append(F.lag(b, 1).over(wb).getField("v").alias(f"__scan_o{i}"))
     prefix = per_block.select(*offsets)
 
-    # 3. join the offsets back; null-safe so null keys find theirs
+    # 3. join the offsets back; null-safe so null keys and blocks find theirs
     cond = [base[k].eqNullSafe(prefix[f"__scan_k{j}"]) for j, k in enumerate(keys)]
-    cond.append(base[blk] == prefix["__scan_kb"])
+    cond.append(base[blk].eqNullSafe(prefix["__scan_kb"]))
     joined = base.join(prefix, cond, "inner").drop(*[f"__scan_k{j}" for j in range(len(keys))], "__scan_kb")
 
     wi = Window.partitionBy(*keys, blk).orderBy(*order)

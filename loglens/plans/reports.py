@@ -4,8 +4,8 @@ Window reports group by ``window``/``session_window`` of the parsed ``dt``.  The
 late-record split follows record order: a record is late when its 3-second
 window ended at or before the largest ``dt`` seen in earlier records minus the
 10-second disorder allowance.  That running maximum over the whole stream is a
-blocked scan (one block per arrival hour), so it never needs a single task to
-see every record.
+blocked scan (one block per arrival second), so no task sees more than the largest
+``dt`` of each second and the records of a few seconds.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def classify_lateness(reports: DataFrame, window: str = REPORT_WINDOW, delay_sec
         reports,
         keys=[],
         order=arrival_order(),
-        block=arrival_block("hour"),
+        block=arrival_block("second"),
         scans=[Scan("__max_before", "max", F.col("ts"), inclusive=False)],
     )
     watermark = F.col("__max_before") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")

@@ -15,22 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.exprs import DIGITS13_PATTERN, json_doc, json_string
 from loglens.plans import sales
-from loglens.plans.tracking import jvm_trim
+from loglens.plans.tracking import start_lines
 from loglens.sources.files import fresh_folder
 from loglens.sources.tables import read_table
 
 
 def device_activity(lines: DataFrame) -> DataFrame:
-    """Distinct (mid, dt) device-days from start lines: JSON objects with en = start,
-    a non-empty mid and a 13-digit client time t."""
-    doc = json_doc(jvm_trim(F.col("line")))
-    parsed = lines.select(doc.alias("doc")).where(F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)))
-    mid = json_string(F.col("doc"), "$.mid")
-    t = json_string(F.col("doc"), "$.t")
-    starts = parsed.where((json_string(F.col("doc"), "$.en") == "start") & (mid != "") & t.rlike(DIGITS13_PATTERN))
-    return starts.select(mid.alias("mid"), F.to_date(F.timestamp_millis(t.cast("bigint"))).alias("dt")).distinct()
+    """Distinct (mid, dt) device-days from start lines."""
+    return start_lines(lines).select("mid", F.to_date(F.timestamp_millis("t")).alias("dt")).distinct()
 
 
 def date_spine(activity: DataFrame) -> DataFrame:

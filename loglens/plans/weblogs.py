@@ -21,28 +21,29 @@ def _field(tokens: Column, i: int) -> Column:
     return F.get(tokens, i)
 
 
-def with_line_counters(lines: DataFrame, kept: Column, name: str) -> tuple[DataFrame, Observation]:
-    """Attach kept and dropped line counters to a pass over ``lines``."""
-    obs = Observation(name)
-    observed = lines.observe(obs, F.count_if(kept).alias("kept"), F.count_if(~kept).alias("dropped"))
-    return observed, obs
+def with_line_counters(lines: DataFrame, kept: Column, counters: Observation | None) -> DataFrame:
+    """Count ``kept`` and ``dropped`` lines during the next pass over ``lines``."""
+    if counters is None:
+        return lines
+    return lines.observe(counters, F.count_if(kept).alias("kept"), F.count_if(~kept).alias("dropped"))
 
 
-def field_count_filter(lines: DataFrame, min_fields: int = 12) -> tuple[DataFrame, Observation]:
-    """Lines with at least ``min_fields`` space-separated fields, and the counters."""
+def field_count_filter(lines: DataFrame, min_fields: int = 12, counters: Observation | None = None) -> DataFrame:
+    """Lines with at least ``min_fields`` space-separated fields."""
     tokens = line_tokens(F.col("line"), " ")
     kept = F.coalesce(F.size(tokens) >= min_fields, F.lit(False))
-    observed, obs = with_line_counters(lines, kept, "field_count_filter")
-    return observed.where(kept).select("file_name", "line_no", "line"), obs
+    return with_line_counters(lines, kept, counters).where(kept).select("file_name", "line_no", "line")
 
 
-def access_log_field_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Access-log lines with more than eleven fields."""
-    kept, _ = field_count_filter(read_table(spark, data_dir, "access_log_lines"))
-    return kept
+def access_log_field_filter(spark: SparkSession, data_dir: str, counters: Observation | None = None) -> DataFrame:
+    """Access-log lines with more than eleven fields.
+
+    ``counters`` holds the kept and dropped lines once the result has been read or written.
+    """
+    return field_count_filter(read_table(spark, data_dir, "access_log_lines"), counters=counters)
 
 
-def clean_access_log(lines: DataFrame) -> tuple[DataFrame, Observation]:
+def clean_access_log(lines: DataFrame, counters: Observation | None = None) -> DataFrame:
     """Keep well-formed requests with a status below 400, cut to the analysts' fields.
 
     A non-integer status drops the line instead of failing the task.
@@ -51,10 +52,10 @@ def clean_access_log(lines: DataFrame) -> tuple[DataFrame, Observation]:
     status_text = _field(tokens, 8)
     status = F.when(status_text.rlike(INTEGER_PATTERN), status_text.try_cast("int"))
     kept = F.coalesce((F.size(tokens) >= 12) & status.isNotNull() & (status < 400), F.lit(False))
-    observed, obs = with_line_counters(lines.withColumn("__t", tokens), kept, "access_log_clean")
+    observed = with_line_counters(lines.withColumn("__t", tokens), kept, counters)
     t = F.col("__t")
     agent = F.when(F.size(t) >= 13, F.concat(_field(t, 11), F.lit(" "), _field(t, 12))).otherwise(_field(t, 11))
-    cleaned = observed.where(kept).select(
+    return observed.where(kept).select(
         "file_name",
         "line_no",
         _field(t, 0).alias("remote_addr"),
@@ -66,22 +67,24 @@ def clean_access_log(lines: DataFrame) -> tuple[DataFrame, Observation]:
         _field(t, 10).alias("http_referer"),
         agent.alias("http_user_agent"),
     )
-    return cleaned, obs
 
 
 CLEAN_FIELDS = ["remote_addr", "remote_user", "time_local", "request", "status", "body_bytes_sent", "http_referer", "http_user_agent"]
 
 
-def access_log_clean_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the access logs; with ``output_dir``, write kept rows as tab-joined text lines.
+def access_log_clean_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, counters: Observation | None = None
+) -> DataFrame:
+    """Clean the access logs and write kept rows as tab-joined text lines.
 
-    The kept and dropped counters fill during that write.
+    They go to ``output_dir`` (default: a new folder on shared storage).  ``counters``, if
+    given, holds the ``kept`` and ``dropped`` lines of that same pass afterwards.
     """
-    cleaned, obs = clean_access_log(read_table(spark, data_dir, "access_log_lines"))
-    if output_dir is not None:
-        text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLEAN_FIELDS])
-        cleaned.select(text.alias("value")).write.mode("overwrite").text(output_dir)
-    return cleaned
+    lines = read_table(spark, data_dir, "access_log_lines")
+    text = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLEAN_FIELDS])
+    written = clean_access_log(lines, counters).select(text.alias("value"))
+    written.write.mode("overwrite").text(output_dir or fresh_folder(spark, "clean-access-log"))
+    return clean_access_log(lines)
 
 
 def page_views_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, levels: Sequence[str]) -> None:
-    """Write Parquet with one folder level per column, ``column=value``."""
-    df.write.mode("overwrite").partitionBy(*levels).parquet(path)
+    """Write Parquet with one folder level per column, ``column=value``.
+
+    Rows are first gathered by folder in pieces of about the advised size, so small folders
+    get one file and a large one is written by many tasks.
+    """
+    gathered = df.hint("rebalance", *[F.col(c) for c in levels])
+    gathered.write.mode("overwrite").partitionBy(*levels).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
@@ -99,6 +104,20 @@ def pack_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128
     return spark.read.parquet(dst)
 
 
+def scan_small_files(spark: SparkSession, folder: str, task_bytes: int = 4 << 20) -> DataFrame:
+    """(file_name, line) of all text files under ``folder``, many files to a task.
+
+    Spark packs files into tasks by session settings that count every file as 4 MiB at
+    least.  The scan therefore has a session of its own, where only bytes count.
+    """
+    packed = spark.newSession()
+    packed.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    packed.conf.set("spark.sql.files.openCostInBytes", 0)
+    packed.conf.set("spark.sql.files.minPartitionNum", 1)
+    lines = packed.read.option("recursiveFileLookup", "true").text(folder)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 # ---------------------------------------------------------------------------
 # codecs
 
