@@ -94,7 +94,8 @@ def pack_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128
     """Pack every file under ``src`` into a few container files of (file_name, content) records.
 
     Each file is one record, never split.  The number of containers is the total
-    size over ``target_bytes``; the total comes from the listing, not the bytes.
+    size over ``target_bytes``; the total comes from the listing, not the bytes.  Spark's
+    listing leaves out files without any content, so these get no record.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
     total = listing.agg(F.sum("length")).first()[0] or 0
@@ -152,7 +153,8 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every regular file under ``root`` with its relative path and length in bytes.
 
     Only the listing is read (the content column is pruned); files and folders
-    starting with ``.`` or ``_`` are skipped, as Spark's listing does.
+    starting with ``.`` or ``_`` are skipped, as are files without content, as Spark's
+    listing does.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return listing.select(relative_path(F.col("path"), root).alias("path"), F.col("length").cast("long").alias("length"))
