@@ -7,15 +7,20 @@ match is extended to the left and right.  The sort key begins with a hash of the
 that a shared passage must have in common and ends with the document, so a passage in a
 third of all documents still spreads over many tasks, and the copy in the smallest doc_id
 is the one that stays.
+
+The few suffixes just before one may share less with it than an earlier one does, as where
+many documents have a notice in common and some of them more than that.  Runs of 50 words
+that a suffix stands for and that no match covers are therefore sorted by a hash of all
+their words.  Equal runs then lie side by side, so none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +39,9 @@ NEIGHBOURS = 4
 
 _U64 = np.uint64
 _PLACE = _U64((1 << 28) - 1)
-_SUFFIXES = "shared long, doc_id long, version int, place int, edges binary"
-_MATCHES = "doc_id long, version int, first int, last int, copy_of long"
+_KEYS = ["shared", "doc_id", "version", "place"]
+_SUFFIXES = "shared long, doc_id long, version long, place int, edges binary"
+_MATCHES = "doc_id long, version long, first int, last int, copy_of long"
 
 
 def combined(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -50,34 +56,40 @@ def combined(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def _kept(hashes: np.ndarray) -> np.ndarray:
-    """Minimiser positions: in each run of ``SPREAD`` places the one with the least hash."""
+def _chosen(hashes: np.ndarray) -> np.ndarray:
+    """The minimiser of each run of ``SPREAD`` places: the one with the least hash."""
     order = mix(hashes[:-1] * _U64(3) + hashes[1:]) & ~_PLACE | np.arange(len(hashes) - 1, dtype=_U64)
     width = 1
     while width < SPREAD:
         order = np.minimum(order[:-width], order[width:])
         width *= 2
-    chosen = np.zeros(len(hashes), bool)
-    chosen[(order & _PLACE).astype(np.int64)] = True
-    return np.flatnonzero(chosen)
+    return (order & _PLACE).astype(np.int64)
 
 
 def suffixes(chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Kept suffixes of a chunk: row, place in the row, hash of the shared words, and two
-    bytes for each word just outside them, to the left and then to the right."""
+    """Kept suffixes of a chunk: row, place in the row, hash of the shared words, and edges.
+
+    Edges are two bytes for each word just outside the shared ones, to the left and then to
+    the right, and two for the runs of ``MIN_WORDS`` words that chose the suffix: the least
+    and the greatest number of words that such a run has before it.
+    """
     hashes, bounds = chunk.hashes, chunk.bounds
-    if len(hashes) < MIN_WORDS:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros((0, 2 * EDGE), np.uint16),)
-    places = _kept(hashes)
-    places = places[places <= len(hashes) - SHARED]
+    starts = np.arange(max(len(hashes) - MIN_WORDS + 1, 0))
+    starts = starts[starts + MIN_WORDS <= np.repeat(bounds[1:], np.diff(bounds))[: len(starts)]]
+    if not len(starts):
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, _U64), np.zeros((0, 2 * EDGE + 1), np.uint16))
+    chosen = _chosen(hashes)[starts]
+    new = np.flatnonzero(np.diff(chosen, prepend=-1))
+    places = chosen[new]
+    most = places - starts[new]
+    least = most - np.diff(np.append(new, len(chosen))) + 1
     row = np.searchsorted(bounds, places, "right") - 1
-    inside = (places + SHARED <= bounds[row + 1]) & (np.diff(bounds)[row] >= MIN_WORDS)
-    places, row = places[inside], row[inside]
     short = np.pad((hashes >> _U64(48)).astype(np.uint16) | np.uint16(1), EDGE)
     steps = np.concatenate([np.arange(-1, -EDGE - 1, -1), np.arange(SHARED, SHARED + EDGE)])
     near = places[:, None] + steps
     edges = np.where((near >= bounds[row][:, None]) & (near < bounds[row + 1][:, None]), short[near + EDGE], 0)
-    return row, places - bounds[row], combined(hashes, SHARED)[places], edges.astype(np.uint16)
+    edges = np.column_stack([edges, least * SPREAD + most]).astype(np.uint16)
+    return row, places - bounds[row], combined(hashes, SHARED)[places], edges
 
 
 def _fixed_binary(rows: np.ndarray) -> pa.Array:
@@ -109,60 +121,119 @@ def _lengths(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, right
 
 
-def _compare(table: pa.Table, fresh: int) -> pa.RecordBatch:
-    """Match each suffix from row ``fresh`` on with the best of its neighbours before it."""
+_FACTORS = mix(np.arange(1, 2 * EDGE + 1, dtype=_U64)) | _U64(1)
+
+
+def _runs(shared: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``MIN_WORDS`` words with 0, 1, ... ``EDGE`` words before the suffix."""
+    parts = edges * _FACTORS
+    left, right = (np.pad(np.cumsum(p, axis=1), ((0, 0), (1, 0))) for p in (parts[:, :EDGE], parts[:, EDGE:]))
+    return mix(shared.view(_U64)[:, None] + left + right[:, ::-1])
+
+
+def _compare(table: pa.Table, fresh: int) -> Iterator[pa.RecordBatch]:
+    """Match each suffix from row ``fresh`` on with the best of its neighbours before it.
+
+    Then come the runs that no match covers, of suffixes that share words with another one.
+    """
     keys = table["shared"].to_numpy()
     count = len(keys)
-    edges = np.frombuffer(b"".join(table["edges"].to_pylist()), np.uint16).reshape(count, 2 * EDGE)
+    edges = np.frombuffer(b"".join(table["edges"].to_pylist()), np.uint16).reshape(count, 2 * EDGE + 1)
+    edges, (least, most) = edges[:, :-1], np.divmod(edges[:, -1:], SPREAD)
     best, left, right, source = (np.zeros(count, np.int64) for _ in range(4))
     for step in range(1, min(NEIGHBOURS, count - 1) + 1):
         at = np.flatnonzero(keys[step:] == keys[:-step]) + step
-        at = at[(at >= fresh) & (best[at] < MIN_WORDS)]
+        at = at[(at >= fresh) & (best[at] < SHARED + 2 * EDGE)]
         before, after = _lengths(edges[at], edges[at - step])
         better = before + after + SHARED > best[at]
         at, before, after = at[better], before[better], after[better]
         best[at], left[at], right[at], source[at] = before + after + SHARED, before, after, at - step
     found = np.flatnonzero(best >= MIN_WORDS)
-    place, rows = table["place"].to_numpy()[found], pa.array(found)
+    place = table["place"].to_numpy()
+    yield _found(table, found, place[found] - left[found], place[found] + SHARED + right[found], source[found])
+
+    before = np.arange(SPREAD)
+    missing = (before >= least) & (before <= most) & ((before > left[:, None]) | (EDGE - before > right[:, None]))
+    some = missing.any(axis=1)
+    again = np.append(False, keys[1:] == keys[:-1])
+    group = np.cumsum(~again) - 1
+    wanted = np.zeros(group[-1] + 1, bool)
+    wanted[group[again & some]] = True
+    # Suffixes with the same words may also stand before or after the rows at hand.
+    wanted[group[[max(fresh - 1, 0), -1]]] = True
+    rows = np.flatnonzero(wanted[group] & some)
+    rows = rows[rows >= fresh]
+    hashes = pa.array(_runs(keys[rows], edges[rows]).view(np.int64).ravel(), mask=~missing[rows].ravel())
+    runs = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * SPREAD), hashes)
+    yield _found(table, rows, place[rows], place[rows], rows, runs)
+
+
+def _found(
+    table: pa.Table, rows: np.ndarray, first: np.ndarray, last: np.ndarray, source: np.ndarray, more: pa.Array | None = None
+) -> pa.RecordBatch:
+    """Places in the documents of some rows, each with the document of its source."""
     columns = [
-        table["doc_id"].take(rows),
-        table["version"].take(rows),
-        pa.array((place - left[found]).astype(np.int32)),
-        pa.array((place + SHARED + right[found]).astype(np.int32)),
-        table["doc_id"].take(pa.array(source[found])),
-        pa.nulls(len(found), pa.binary()),
+        table["doc_id"].take(pa.array(rows)),
+        table["version"].take(pa.array(rows)),
+        pa.array(first.astype(np.int32)),
+        pa.array(last.astype(np.int32)),
+        table["doc_id"].take(pa.array(source)),
+        pa.nulls(len(rows), pa.list_(pa.int64())) if more is None else more,
     ]
     columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "version", "first", "last", "copy_of", "edge"])
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "version", "first", "last", "copy_of", "runs"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes; the first and last few of a partition also come back as
-    they are, for the comparison across partitions."""
+    """Compare the sorted suffixes of a partition."""
     tail: pa.Table | None = None
-    head = 0
     for batch in batches:
         if not batch.num_rows:
             continue
         new = pa.Table.from_batches([batch])
-        if head < NEIGHBOURS:
-            part = new.slice(0, NEIGHBOURS - head)
-            head += part.num_rows
-            yield _as_edge(part)
+        fresh = 0 if tail is None else tail.num_rows
         table = new if tail is None else pa.concat_tables([tail, new])
-        yield _compare(table, 0 if tail is None else tail.num_rows)
+        yield from _compare(table, fresh)
         tail = table.slice(max(0, table.num_rows - NEIGHBOURS)).combine_chunks()
-    if tail is not None:
-        yield _as_edge(tail)
 
 
-def _as_edge(rows: pa.Table) -> pa.RecordBatch:
-    none, count = pa.nulls(rows.num_rows, pa.int32()), rows.num_rows
-    packed = [pa.Table.to_batches(rows.slice(i, 1))[0].serialize().to_pybytes() for i in range(count)]
-    return pa.RecordBatch.from_arrays(
-        [pa.nulls(count, pa.int64()), none, none, none, pa.nulls(count, pa.int64()), pa.array(packed, pa.binary())],
-        names=["doc_id", "version", "first", "last", "copy_of", "edge"],
-    )
+def _equal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted runs those that equal the one before; the first and last of a partition also
+    come back with their hash, for the comparison across partitions."""
+
+    def places(table: pa.Table, rows: np.ndarray, source: np.ndarray, run: pa.Array) -> pa.RecordBatch:
+        first = table["place"].to_numpy()[rows]
+        found = _found(table, rows, first, first + MIN_WORDS, source, run)
+        return pa.RecordBatch.from_arrays(found.columns, names=[*found.schema.names[:-1], "run"])
+
+    last: pa.Table | None = None
+    end = np.zeros(1, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        if last is None:
+            yield places(table, end, end, table["run"].slice(0, 1))
+        else:
+            table = pa.concat_tables([last, table])
+        runs = table["run"].to_numpy()
+        rows = np.flatnonzero(runs[1:] == runs[:-1]) + 1
+        yield places(table, rows, rows - 1, pa.nulls(len(rows), pa.int64()))
+        last = table.slice(table.num_rows - 1).combine_chunks()
+    if last is not None:
+        yield places(last, end, end, last["run"])
+
+
+def _equal_places(runs: DataFrame) -> DataFrame:
+    """Places of the runs that an earlier document, or an earlier place, has too."""
+    keys = ["run", "doc_id", "version", "place"]
+    ordered = runs.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    found = ordered.mapInArrow(_equal_runs, _MATCHES + ", run long").checkpoint()
+    # Two rows for each partition: where one ends, the next may go on with the same run.
+    ends = {tuple(r) for r in found.where("run is not null").select("run", "doc_id", "version", "first", "last").collect()}
+    ordered_ends = sorted(ends, key=lambda r: (r[0], r[1] is not None, r[1] or 0, *r[2:]))
+    across = [(*b[1:], a[1]) for a, b in pairwise(ordered_ends) if a[0] == b[0]]
+    return found.where("run is null").drop("run").union(runs.sparkSession.createDataFrame(across, _MATCHES))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -171,24 +242,13 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     ``spans`` lists overlapping places (first word, word after the last, doc_id of the
     earlier copy).  ``version`` is a hash of the text, which tells rows with one doc_id apart.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
-    keys = ["shared", "doc_id", "version", "place"]
-    ordered = texts.mapInArrow(_scan, _SUFFIXES).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    found = ordered.mapInArrow(_neighbours, _MATCHES + ", edge binary").checkpoint()
-    # A few rows for each partition: where one ends, the next may go on with the same key.
-    edges = [bytes(r.edge) for r in found.where("edge is not null").select("edge").collect()]
-    schema = pa.schema(
-        [("shared", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int32()), ("place", pa.int32()), ("edges", pa.binary())]
-    )
-    matches = found.where("edge is null").drop("edge")
-    if edges:
-        rows = pa.Table.from_batches([pa.ipc.read_record_batch(e, schema) for e in edges])
-        rows = rows.group_by(keys).aggregate([("edges", "min")]).rename_columns({"edges_min": "edges"})
-        rows = rows.take(pc.sort_indices(rows, [(k, "ascending") for k in keys], null_placement="at_start"))
-        across = [tuple(r.values())[:5] for r in _compare(rows.combine_chunks(), 0).to_pylist()]
-        matches = matches.union(spark.createDataFrame(across, _MATCHES))
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    ordered = texts.mapInArrow(_scan, _SUFFIXES).repartitionByRange(*_KEYS).sortWithinPartitions(*_KEYS)
+    found = ordered.mapInArrow(_neighbours, _MATCHES + ", runs array<long>").checkpoint()
+    runs = found.where("runs is not null").select("doc_id", "version", "first", F.posexplode("runs").alias("before", "run"))
+    runs = runs.where("run is not null").withColumn("place", F.col("first") - F.col("before"))
+    matches = found.where("runs is null").drop("runs").union(_equal_places(runs))
     return matches.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last", "copy_of")).alias("spans"))
 
 
@@ -231,7 +291,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     left goes; any other keeps the rest of its text as it stands.
     """
     places = repeated_places(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "spans")
-    same = docs["doc_id"].cast("long").eqNullSafe(places["_id"]) & (F.hash(docs["text"]) == places["_version"])
+    same = docs["doc_id"].cast("long").eqNullSafe(places["_id"]) & (F.xxhash64(docs["text"]) == places["_version"])
     scan = F.struct(docs["text"], places["spans"]).alias("scan")
     joined = docs.join(places, same, "left").select(F.struct(*[docs[c] for c in docs.columns]).alias("kept"), scan)
 

@@ -74,6 +74,19 @@ def test_many_copies_over_many_partitions(spark):
     assert {r.doc_id for r in found.collect()} == set(range(1, 400))
 
 
+def test_longer_copies_among_many_of_a_shorter_notice(spark):
+    notice = prose(45)
+    rows = [(i, " ".join(prose(20) + notice + prose(20))) for i in range(200)]
+    for n in range(60):
+        longer = prose(n % 7) + notice + prose(6 + n % 3)
+        rows += [(first + n, " ".join(prose(20) + longer + prose(20))) for first in (-1000, 1000)]
+    expected = brute(rows)
+    assert len(expected) == 60
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_words for r in found} == expected
+    assert all(r.copy_of == r.doc_id - 2000 for r in found)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(empty).count() == 0
