@@ -21,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,6 +185,16 @@ def _found(
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "version", "first", "last", "copy_of", "runs"])
 
 
+def _distinct(table: pa.Table, fresh: int) -> pa.Table:
+    """The table without rows from ``fresh`` on that equal the one before: a repeated document's."""
+    same = np.ones(max(table.num_rows - 1, 0), bool)
+    for name in _KEYS:
+        values, null = pc.fill_null(table[name], 0).to_numpy(), pc.is_null(table[name]).to_numpy()
+        same &= (values[1:] == values[:-1]) & (null[1:] == null[:-1])
+    same[: max(fresh - 1, 0)] = False
+    return table.filter(pa.array(np.append(True, ~same))) if same.any() else table
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sorted suffixes of a partition."""
     tail: pa.Table | None = None
@@ -192,7 +203,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         new = pa.Table.from_batches([batch])
         fresh = 0 if tail is None else tail.num_rows
-        table = new if tail is None else pa.concat_tables([tail, new])
+        table = _distinct(new if tail is None else pa.concat_tables([tail, new]), fresh)
         yield from _compare(table, fresh)
         tail = table.slice(max(0, table.num_rows - NEIGHBOURS)).combine_chunks()
 
@@ -284,13 +295,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One of the rows that share doc_id and text, where the text is long enough for a passage."""
+    keys = [F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_version")]
+    often = docs.where("text is not null").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").checkpoint()
+    if often.isEmpty():
+        return docs
+    same = docs["doc_id"].cast("long").eqNullSafe(often["_id"]) & (F.xxhash64(docs["text"]) == often["_version"])
+    repeated = docs.join(often, same, "left_semi")
+    long = F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= MIN_WORDS
+    once = repeated.where(long).dropDuplicates(["doc_id", "text"])
+    return docs.join(often, same, "left_anti").union(repeated.where(~long)).union(once)
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents without passages that repeat earlier ones, with all their columns.
 
-    Of each passage the copy in the smallest doc_id stays.  A document of which no word is
-    left goes; any other keeps the rest of its text as it stands.
+    Of each passage the copy in the smallest doc_id stays, and of rows that repeat as a
+    whole any one.  A document of which no word is left goes; any other keeps the rest of
+    its text as it stands.
     """
     places = repeated_places(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "spans")
+    docs = _without_repeated_rows(docs)
     same = docs["doc_id"].cast("long").eqNullSafe(places["_id"]) & (F.xxhash64(docs["text"]) == places["_version"])
     scan = F.struct(docs["text"], places["spans"]).alias("scan")
     joined = docs.join(places, same, "left").select(F.struct(*[docs[c] for c in docs.columns]).alias("kept"), scan)

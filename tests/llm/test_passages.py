@@ -87,6 +87,16 @@ def test_longer_copies_among_many_of_a_shorter_notice(spark):
     assert all(r.copy_of == r.doc_id - 2000 for r in found)
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    once, unnamed, short = (" ".join(prose(n)) for n in (80, 50, 49))
+    rows = [(7, once)] * 3 + [(None, unnamed)] * 2 + [(8, short)] * 2 + [(9, once + " end"), (10, None), (10, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r) for r in repeated_passages(docs).collect()] == [(9, 0, 80, 7)]
+    kept = [tuple(r) for r in drop_repeated_passages(docs).collect()]
+    expected = [(7, once), (None, unnamed), (8, short), (8, short), (9, "end"), (10, None), (10, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(empty).count() == 0
