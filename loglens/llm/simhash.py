@@ -97,18 +97,27 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest doc_id, with all its columns.
 
-    If rows repeat that doc_id, any one of them stays.
+    A null doc_id comes last.  If rows of the group repeat that doc_id, one of them stays.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.count(F.lit(1)).alias("rows")
-    ).checkpoint()
-    once, often = (kept.where(c).select("component_id") for c in ("rows = 1", "rows > 1"))
-    same = docs["doc_id"].eqNullSafe(kept["component_id"])
-    found = docs.join(once, same, "left_semi")
+    checkpoint_dir(docs.sparkSession)
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    prints = fingerprints(source, ["doc_id", "version"], shingle).select("row.*", "fingerprint").checkpoint()
+    groups = connected_components(close_fingerprints(prints, max_bits))
+    # Groups go by fingerprint: a doc_id may be null or stand for several texts.
+    alike = prints.groupBy("fingerprint", "doc_id", "version").agg(F.count(F.lit(1)).alias("rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "rows")
+    first = alike.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    named = first.join(groups, first.fingerprint == groups.node, "left")
+    kept = named.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.*").checkpoint()
+    once, often = (kept.where(c).select("doc_id", "version") for c in ("rows = 1", "rows > 1"))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["version"])
+        return docs.join(rows, same, "left_semi")
+
     if often.isEmpty():
-        return found
-    return found.union(docs.join(often, same, "left_semi").dropDuplicates(["doc_id"]))
+        return chosen(once)
+    return chosen(once).union(chosen(often).dropDuplicates(["doc_id", "text"]))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_empty_table_and_null_id(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e"), (None, "x y z 1 2 3")], "doc_id long, text string")
     assert [r.component_id for r in near_duplicate_groups(docs).collect()] == [None, None]
+
+
+def test_removal_keeps_every_group_whatever_its_ids(spark):
+    texts = ["a b c d e", "x y z 1 2 3", "one two three four", "p q r s t u v"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[3])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None, None, 4, 4], strict=True))
