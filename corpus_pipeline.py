@@ -17,8 +17,13 @@ from loglens.sources.tables import read_table
 
 
 def keep_written_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents in a language that the labelled ones teach; texts without letters go.
+
+    Without usable labels every text with a letter stays.
+    """
     model = language_id.train(docs.where(~language_id.held_out()))
+    if not model.languages:
+        return language_id.with_letters(docs)
     found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 

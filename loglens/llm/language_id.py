@@ -135,6 +135,11 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter."""
+    return annotate(docs, lambda texts: [pa.array(_has_letter(texts))], "written boolean").where("written").select("row.*")
+
+
 def identify(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
     """Per document ``row`` (the kept columns), ``lang_pred`` and ``score`` (0 to 1).
 
