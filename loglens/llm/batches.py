@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 """Texts are worked on in runs of about this size, so memory doesn't follow the batch."""
@@ -54,13 +54,17 @@ _powers = [np.ones(1, _U64), np.ones(1, _U64)]
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64."""
-    if len(_powers[0]) < size:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(size, CHUNK_BYTES), base, _U64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+    """Powers of the hash base and of its inverse modulo 2^64; longer ones aren't kept."""
+    if len(_powers[0]) >= size:
+        return _powers[0], _powers[1]
+    made = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(max(size, 2 * CHUNK_BYTES), base, _U64)
+        steps[0] = 1
+        made.append(np.multiply.accumulate(steps, out=steps))
+    if len(made[0]) == 2 * CHUNK_BYTES:
+        _powers[:] = made
+    return made[0], made[1]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +101,16 @@ def _words(data: np.ndarray, offsets: np.ndarray, row: int, word_bytes: np.ndarr
     opens[joints] = inside[joints]
     closes[joints - 1] = inside[joints - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers, inverse = _power_tables(size)
-    sums = np.zeros(size + 1, _U64)
-    np.cumsum(_CODES[data] * powers[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes, first = np.zeros(len(starts), _U64), 0
+    while first < len(starts):  # a long text's sums are made piece by piece, cut between words
+        last = max(int(np.searchsorted(ends, starts[first] + CHUNK_BYTES, "right")), first + 1)
+        low, high = starts[first], ends[last - 1]
+        powers, inverse = _power_tables(high - low)
+        sums = np.zeros(high - low + 1, _U64)
+        np.cumsum(_CODES[data[low:high]] * powers[: high - low], out=sums[1:])
+        begins = starts[first:last] - low
+        hashes[first:last] = mix((sums[ends[first:last] - low] - sums[begins]) * inverse[begins])
+        first = last
     return Words(row, np.searchsorted(starts, offsets), hashes, starts, ends, data, offsets)
 
 
@@ -132,20 +142,13 @@ def annotate(
     ``results``.  Kept columns sit inside ``row``, so their names can't clash.
     """
     kept = docs.columns if keep is None else keep
-    source = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-        *([] if text in kept else [F.col(text).alias("text")]),
-    )
     fields = StructType.fromDDL(results)
-    schema = StructType([StructField("row", source.schema["row"].dataType), *fields])
-    names = schema.names
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            row = batch.column(0)
-            texts = pc.struct_field(row, text) if text in kept else batch.column(1)
-            yield pa.RecordBatch.from_arrays([row, *compute(texts)], names=names)
-
-    return source.mapInArrow(run, schema)
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(compute(texts), names=fields.names)
+
+    # Only the texts go to Python.  A filter on the results must not run the function again,
+    # which "nondeterministic" prevents.
+    found = F.arrow_udf(run, fields).asNondeterministic()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), found(F.col(f"`{text}`")).alias("found"))
+    return rows.select("row", "found.*")
