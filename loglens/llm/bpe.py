@@ -23,13 +23,16 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from loglens.llm.batches import annotate
 from loglens.sources.tables import read_table
 
 FILE = "word_bpe_49k.json"
-KNOWN_PARTS = 600_000
+KNOWN_PARTS = 300_000
 """Encoded words that a worker remembers; beyond that it forgets them all."""
+PIECE = 1 << 20
+"""Longer texts are encoded in pieces of about so many letters, cut at white space."""
 
 _NEVER = 1 << 60
 _LAST = 0x10000  # a word's last symbol is another symbol than the same byte inside it
@@ -57,6 +60,7 @@ class Codec:
         self._spaces = regex.compile(r"\s+")
         self._separators = regex.compile("[\x1c-\x1f]")
         self._symbols = _byte_symbols()
+        self._library = Tokenizer.from_file(path)
 
         def inner(token: str) -> str:
             if token.endswith(suffix) and len(token) > len(suffix):
@@ -114,10 +118,12 @@ class Codec:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word of the text pattern."""
-        text = "".join([self._symbols[b] for b in word.encode()])
+        return self._encode_symbols("".join([self._symbols[b] for b in word.encode()]))
+
+    def _encode_symbols(self, text: str) -> list[int]:
         text = text[:-1] + chr(ord(text[-1]) + _LAST)
         fits = self._fits
-        if len(fits) > 2_000_000:
+        if len(fits) > 300_000:
             fits.clear()
         last = [-1] * (len(text) + 1)
         back = [0] * (len(text) + 1)
@@ -149,16 +155,42 @@ class Codec:
             return self.special[part].to_bytes(4, "little")
         if "<|" in part and len(cut := self._special.split(part)) > 1:
             return b"".join(map(self._encode_part, cut))
+        known = self._known
         if not part.isascii():
+            if any(unicodedata.category(c) == "Cn" for c in part):
+                return self._encode_unassigned(part)
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-        pieces, known = self._pieces.findall(part.lower()), self._known
+        pieces = self._pieces.findall(part.lower())
+        if len(part) >= 100:
+            return b"".join([np.array(self.encode_word(p), "<u4").tobytes() for p in pieces])
         for piece in pieces:
             if piece not in known:
                 known[piece] = np.array(self.encode_word(piece), "<u4").tobytes()
         return b"".join([known[p] for p in pieces])
 
+    def _encode_unassigned(self, part: str) -> bytes:
+        """Ids of a part with characters newer than Python's Unicode tables.
+
+        Whether those are letters depends on the Unicode version, so the tokenizers library cuts
+        such parts into words.
+        """
+        cut = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(part))
+        ids = [i for symbols, _ in cut for i in self._encode_symbols(symbols)]
+        return np.array(ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        if len(text) <= PIECE:
+            return self._encode_piece(text)
+        ids, start = [], 0
+        while start < len(text):
+            cut = self._spaces.search(text, start + PIECE)
+            end = cut.start() if cut else len(text)
+            ids.append(self._encode_piece(text[start:end]))
+            start = end
+        return b"".join(ids)
+
+    def _encode_piece(self, text: str) -> bytes:
         parts = self._spaces.split(text) if self._separators.search(text) else text.split()
         known = self._known
         if len(known) > KNOWN_PARTS:
@@ -166,9 +198,9 @@ class Codec:
         try:
             return b"".join([known[p] for p in parts])
         except KeyError:
-            for part in set(parts).difference(known):
-                known[part] = self._encode_part(part)
-            return b"".join([known[p] for p in parts])
+            found = {part: self._encode_part(part) for part in set(parts).difference(known)}
+            known.update((part, ids) for part, ids in found.items() if len(part) < 100)
+            return b"".join([known[p] if p in known else found[p] for p in parts])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings with single spaces between, as a file without decoder asks."""

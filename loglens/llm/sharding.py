@@ -1,14 +1,17 @@
 """Packs documents into shards that are level in bytes, tokens and rows at once.
 
-Equal texts form a group and stay together, unless the group alone holds a large part of
-a shard; then it is split.  Groups are hashed into a bounded number of bundles, so the
-packing itself works on a table of a few thousand rows however many documents there are.
+Equal texts form a group and stay together; only a group that is larger than a whole shard
+is split.  Large groups are packed one by one.  The others are hashed into a bounded number of
+bundles, so the packing itself works on a table of a few thousand rows however many documents
+there are.
 Each bundle goes to the shard whose free capacity points most in the bundle's direction,
 that is, where the dot product of the two vectors is highest.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from loglens.sources.tables import read_table
 SHARDS = 40
 BUNDLES = 4096
 PARTS = 16
-"""A group may hold 1 / PARTS of a shard in bytes, tokens or rows before it is split."""
+"""A group that holds 1 / PARTS of a shard in bytes, tokens or rows is a bundle of its own."""
 ROW_BYTES = 16
 _MEASURES = ["size", "tokens", "rows"]
 
@@ -59,12 +62,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     sums = [F.sum(m).alias(m) for m in _MEASURES]
     total = rows.agg(*sums).first()
     # At most 3 * shards * PARTS groups can pass this bound.
-    share = F.greatest(*[F.col(m) * shards * PARTS / (total[m] or 1) for m in _MEASURES])
-    heavy = rows.groupBy("group").agg(*sums).withColumn("share", share).where("share > 1 and rows > 1").collect()
+    share = F.greatest(*[F.col(m) * shards / (total[m] or 1) for m in _MEASURES])
+    heavy = rows.groupBy("group").agg(*sums).withColumn("share", share).where(F.col("share") * PARTS > 1).collect()
     pieces, first = [], BUNDLES
     for r in sorted(heavy, key=lambda r: r.group):
-        pieces.append((r.group, first, int(r.share) + 1))
-        first += int(r.share) + 1
+        # One that fills a shard is dealt out in pieces small enough to level the others.
+        parts = 1 if r.share <= 1 or r.rows == 1 else math.ceil(r.share * PARTS)
+        pieces.append((r.group, first, parts))
+        first += parts
     pieces = spark.createDataFrame(pieces, "group long, first long, parts long")
     bundle = F.coalesce(
         F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.pmod("group", F.lit(BUNDLES).cast("long"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,7 +35,7 @@ def with_signatures(texts: DataFrame, text: str, name: str) -> DataFrame:
     common words between the two.  Columns are added step by step, so each is computed once.
     """
     common = f"(?:{'|'.join(ANCHORS.split())}) "
-    chain = f"(?!{common})([^ ]+ (?:{common})*[^ ]*)"
+    chain = f"(?!{common})([^ ]+ (?:{common})*+[^ ]*)"  # possessive, or long runs of common words exhaust the stack
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     spots = F.regexp_extract_all("_words", F.lit(f" {common[:-1]}(?= {chain})"), F.lit(1))
@@ -90,10 +91,13 @@ def beside_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     Rows with one doc_id follow each other in any order; a null doc_id comes last.
     """
     spark = docs.sparkSession
-    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = ends.low or 0, ends.high or 0
-    width = max(1, (high - low) // min(RANGES, max(1, ends.n // 200)) + 1)
-    part = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(0)).cast("long")
+    parts = min(RANGES, max(1, docs.count() // 200))
+    steps = F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], F.lit(10 * parts))
+    inner = docs.agg(steps.alias("steps")).first().steps or [0]
+    splits = sorted({-math.inf, *map(float, inner), math.inf})
+    placer = Bucketizer(splits=splits, inputCol="_id", outputCol="_part")
+    docs = placer.transform(docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))))
+    docs, part = docs.drop("_id"), F.col("_part").cast("long")
     tops = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id")).collect()  # RANGES rows at most
     tops = sorted((r.part, r.doc_id) for r in tops)
     visits = [(tops[i - 1][1], tops[i][0]) for i in range(1, len(tops))] + [(top, tops[0][0]) for _, top in tops[-1:]]
@@ -101,12 +105,13 @@ def beside_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     visit = F.broadcast(visits.groupBy("top").agg(F.collect_set("host").alias("hosts")))
     home = F.struct(F.lit(False).alias("guest"), part.alias("part"))
     guests = F.transform(F.coalesce("hosts", F.array().cast("array<long>")), lambda h: F.struct(F.lit(True).alias("guest"), h.alias("part")))
+    kept = [c for c in docs.columns if c != "_part"]
     placed = docs.join(visit, docs.doc_id == visit.top, "left").select(
-        *docs.columns, F.explode(F.concat(F.array(home), guests)).alias("seat")
+        *kept, F.explode(F.concat(F.array(home), guests)).alias("seat")
     )
     order = Window.partitionBy("seat.part").orderBy("seat.guest", F.desc_nulls_last("doc_id"))
     lead = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return placed.select(*docs.columns, "seat", *lead).where("not seat.guest").drop("seat")
+    return placed.select(*kept, "seat", *lead).where("not seat.guest").drop("seat")
 
 
 def fingerprint_stability(docs: DataFrame) -> DataFrame:

@@ -35,5 +35,15 @@ def test_random_pieces(library):
         assert got == b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)
 
 
+def test_every_character_and_a_long_text(library):
+    """Letters of any Unicode version are cut into words as the library cuts them."""
+    codec = Codec(tokenizer_file())
+    letters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}1b{c} " for c in letters[i : i + 50]) for i in range(0, 0x32000, 50)]
+    texts.append("one two\u3000é\x1c three " * 200_000)
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert codec.encode(text) == b"".join(i.to_bytes(4, "little") for i in expected.ids)
+
+
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -27,5 +27,16 @@ def test_shards_are_level_and_whole(spark):
     assert all(len(h) == 1 for t, h in homes.items() if t != b"hot text")
 
 
+def test_only_a_group_larger_than_a_shard_is_split(spark):
+    texts = [f"text {i % 500}" for i in range(2000)] + ["half a shard"] * 230 + ["two shards"] * 1100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    homes, loads = defaultdict(set), defaultdict(int)
+    for r in assign_shards(docs, 8).collect():
+        homes[texts[r.doc_id]].add(r.shard)
+        loads[r.shard] += 1
+    assert {t for t, found in homes.items() if len(found) > 1} == {"two shards"}
+    assert max(loads.values()) < 1.02 * len(texts) / 8
+
+
 def test_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0

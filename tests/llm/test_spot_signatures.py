@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from loglens.llm.spot_signatures import fingerprint_stability, similar_pairs, with_signatures
+from loglens.llm.spot_signatures import ANCHORS, fingerprint_stability, similar_pairs, with_signatures
 
 draw = random.Random(8)
 
@@ -52,3 +52,27 @@ def test_empty_table_and_plan(spark):
     found = fingerprint_stability(empty)
     assert found.count() == 0
     assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_long_runs_of_common_words(spark):
+    texts = ["red " + "the " * 100_000 + "fox jumps", "the " * 100_000, "word " * 100_000, "of " + "x" * 1_000_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [len(r.s) for r in with_signatures(rows, "text", "s").collect()] == [1, 2, 2, 1]
+
+
+def test_signatures_equal_a_plain_version(spark):
+    """Each run of common words is followed by the next two content words."""
+    common = set(ANCHORS.split())
+    texts = [" ".join(draw.choices(["the", "of", "die", "fox", "red", "tree", "sky"], k=draw.randint(0, 12))) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: len(r.s) for r in with_signatures(rows, "text", "s").collect()}
+    for i, text in enumerate(texts):
+        words, chains = text.split(), set()
+        for at in range(1, len(words)):
+            if words[at - 1] in common and words[at] not in common:
+                end = at + 1
+                while end < len(words) and words[end] in common:
+                    end += 1
+                chains.add(" ".join(words[at : end + 1]))
+        pairs = {" ".join(words[at : at + 2]) for at in range(len(words))}
+        assert found[i] == len(chains or pairs)
