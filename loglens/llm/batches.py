@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 """Texts are worked on in runs of about this size, so memory doesn't follow the batch."""
+BATCH_BYTES = 8 << 20
+"""Texts go to Python in batches of about this size, however long they are."""
 
 #: Bytes of a word once A-Z are lower case: digits, letters, everything beyond ASCII.
 WORD_BYTES = np.array(
@@ -59,10 +61,10 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
         return _powers[0], _powers[1]
     made = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(max(size, 2 * CHUNK_BYTES), base, _U64)
+        steps = np.full(max(size, CHUNK_BYTES), base, _U64)
         steps[0] = 1
         made.append(np.multiply.accumulate(steps, out=steps))
-    if len(made[0]) == 2 * CHUNK_BYTES:
+    if len(made[0]) == CHUNK_BYTES:
         _powers[:] = made
     return made[0], made[1]
 
@@ -147,6 +149,7 @@ def annotate(
     def run(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(compute(texts), names=fields.names)
 
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     # Only the texts go to Python.  A filter on the results must not run the function again,
     # which "nondeterministic" prevents.
     found = F.arrow_udf(run, fields).asNondeterministic()
