@@ -95,14 +95,24 @@ def blank(text: str | Column) -> Column:
     return c.isNull() | ~c.rlike(r"[^\x00-\x20]")
 
 
+_JSON_END = "end-7f3a"
+
+
 def json_doc(text: str | Column) -> Column:
     """Parse JSON text into a VARIANT; malformed text, or more text after it, gives null.
 
-    The parser stops at the end of the first value, so the text is read as the only
-    element of an array.
+    The parser stops at the end of the first value, so the text is read as an element of an
+    array, with a marker after it.  Text that closes the array itself never reaches the marker.
+    The array is bound to a lambda variable, so it is parsed once.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]")))
-    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    items = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(f',"{_JSON_END}"]')))
+
+    def only_value(parsed: Column) -> Column:
+        whole = F.try_variant_get(parsed, "$[1]", "string") == _JSON_END
+        whole &= F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(items), only_value), F.lit(0))
 
 
 def is_json_object(doc: Column) -> Column:

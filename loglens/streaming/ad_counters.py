@@ -1,0 +1,88 @@
+"""Feeds the clicks per day, user and ad of the ad stream into a database table.
+
+The table is both the result and the stream's memory: a user's stored counts say how close they
+are to a ban.  Bans take effect after the 5-second arrival interval in which a count passed the
+threshold, however the stream was cut into batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
+
+from loglens.plans.ads import THRESHOLD, with_batch
+from loglens.sources.files import fresh_folder
+from loglens.sources.tables import table_path
+from loglens.sources.topics import decode_ad_clicks
+from loglens.streaming.database import Change, DatabaseSink
+from loglens.streaming.sources import topic_stream
+
+COUNTS, BANS = "ad_user_counts", "ad_user_bans"
+KEYS = ["day", "user_id", "ad_id"]
+
+
+class AdCounterFeed:
+    """Adds each batch's kept clicks to the database."""
+
+    def __init__(self, sink: DatabaseSink, threshold: int = THRESHOLD):
+        self.sink, self.threshold = sink, threshold
+        empty = sink.spark.createDataFrame([], "day date, user_id long, ad_id long, click_count long, ban_batch timestamp")
+        sink.create(COUNTS, empty.select(*KEYS, "click_count"), KEYS)
+        sink.create(BANS, empty.select("user_id", "ban_batch"), ["user_id"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.sink.last_batch():
+            return
+        clicks = with_batch(decode_ad_clicks(batch)).groupBy(*KEYS, "batch_start").agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            # Only the stored rows of this batch's users leave the database.
+            users = self.sink.stage("users", clicks.select("user_id").distinct())
+            known = f'WHERE EXISTS (SELECT 1 FROM {users} u WHERE u."user_id" = t."user_id")'
+            counts, bans = (self.sink.query(f"SELECT t.* FROM {table} t {known}") for table in (COUNTS, BANS))
+            so_far = F.sum("n").over(Window.partitionBy(*KEYS).orderBy("batch_start")) + F.coalesce("click_count", F.lit(0))
+            passed = clicks.join(counts, KEYS, "left").withColumn("so_far", so_far).where(F.col("so_far") > self.threshold)
+            new_bans = passed.groupBy("user_id").agg(F.min("batch_start").alias("ban_batch"))
+            bans = bans.unionByName(new_bans).groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
+            kept = clicks.join(bans, "user_id", "left").where("ban_batch is null or batch_start <= ban_batch")
+            kept = kept.groupBy(*KEYS).agg(F.sum("n").alias("click_count"))
+            self.sink.commit(batch_id, [Change(COUNTS, kept, KEYS), Change(BANS, bans, ["user_id"], "keep")])
+        finally:
+            clicks.unpersist()
+
+    def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        writer = records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def ad_user_counter_job(
+    spark: SparkSession, data_dir: str, url: str | None = None, checkpoint: str | None = None, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Stream the clicks there are now into the database, and read the counter table back.
+
+    A later call with the same ``url`` and ``checkpoint`` adds only new clicks.  By default both
+    are new, and the database is an embedded one that lives in this process.
+    """
+    url = url or f"jdbc:derby:memory:clicks-{uuid.uuid4().hex};create=true"
+    feed = AdCounterFeed(DatabaseSink(spark, url, "ad_counters"), threshold)
+    records = topic_stream(spark, table_path(data_dir, "{ad_click_records}"))  # a stream takes a pattern, not one file
+    feed.start(records, checkpoint or fresh_folder(spark, "ad-counters"), {"availableNow": True}).awaitTermination()
+    return feed.sink.table(COUNTS)
+
+
+# the same result in DuckDB SQL, used by the tests
+
+AD_USER_COUNTER_SQL = """
+WITH p AS (SELECT arrival_ts, string_split(msg_value, ' ') AS t FROM ad_click_records),
+v AS (SELECT CAST(make_timestamp(CAST(t[1] AS BIGINT) * 1000) AS DATE) AS day, CAST(t[4] AS BIGINT) AS user_id,
+             CAST(t[5] AS BIGINT) AS ad_id, floor(epoch_us(arrival_ts) / 5000000) AS part
+      FROM p WHERE len(t) = 5 AND regexp_full_match(t[1], '[0-9]{13}')
+        AND regexp_full_match(t[4], '-?[0-9]+') AND regexp_full_match(t[5], '-?[0-9]+')),
+s AS (SELECT *, count(*) OVER (PARTITION BY day, user_id, ad_id ORDER BY part) AS so_far FROM v),
+b AS (SELECT user_id, min(part) AS ban FROM s WHERE so_far > 100 GROUP BY user_id)
+SELECT day, user_id, ad_id, count(*) AS click_count FROM v LEFT JOIN b USING (user_id)
+WHERE ban IS NULL OR part <= ban GROUP BY ALL
+"""

@@ -31,8 +31,8 @@ def test_blank_is_white_space_of_any_kind(spark):
 
 def test_a_json_text_is_one_whole_value(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    texts = ['{"a":1}', ' {"a":1,"a":2} ', '{"a":1} tail', '{"a":1},{"b":2}', "[1]", "", None, "{"]
-    assert values(spark, texts, is_json_object(json_doc("t"))) == [True, True, False, False, False, False, False, False]
+    texts = ['{"a":1}', ' {"a":1,"a":2} ', '{"a":1} tail', '{"a":1},{"b":2}', "[1]", "", None, "{", '{"a":1}]', '{"a":1}] tail']
+    assert values(spark, texts, is_json_object(json_doc("t"))) == [True, True] + [False] * 8
 
 
 def test_event_numbers_are_plain_decimals(spark):
