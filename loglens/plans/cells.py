@@ -102,11 +102,18 @@ def filter_rows_by_cell(cells: DataFrame, family: str, qualifier: str, pattern:
 
 
 def copy_columns(cells: DataFrame, columns: Sequence[tuple[str, str]], target: str | None = None) -> DataFrame:
-    """The cells of the chosen columns, all versions; written to ``target`` when given."""
+    """The cells of the chosen columns, all versions.
+
+    With a ``target`` they are written there, one folder per column, and read back.  A copied
+    column replaces what the target holds of it; other columns of the target stay.
+    """
     cond = F.lit(False)
     for fam, qual in columns:
         cond = cond | ((F.col("family") == fam) & (F.col("qualifier") == qual))
     copied = collapse_versions(cells).where(cond)
     if target is not None:
-        copied.write.mode("append").parquet(target)
+        writer = copied.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("family", "qualifier").parquet(target)
+        back = copied.sparkSession.read.schema(copied.schema).parquet(target)
+        return back.where(cond).select(*copied.columns)
     return copied

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,17 +91,30 @@ def relative_path(file_path: Column, root: str) -> Column:
 # small files
 
 
+def empty_files(files: DataFrame, root: str) -> DataFrame:
+    """Paths below ``root`` of the files without content, which Spark lists but never reads.
+
+    ``files`` is a binary-file scan of the folder.  Only names are compared; like Spark's own
+    listing of a folder, they pass through the driver.
+    """
+    names = [(unquote(path),) for path in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(names, "path string").select(relative_path(F.col("path"), root).alias("path"))
+    return listed.join(files.select(relative_path(F.col("path"), root).alias("path")), "path", "left_anti")
+
+
 def pack_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 << 20) -> DataFrame:
     """Pack every file under ``src`` into a few container files of (file_name, content) records.
 
     Each file is one record, never split.  The number of containers is the total
-    size over ``target_bytes``; the total comes from the listing, not the bytes.  Spark's
-    listing leaves out files without any content, so these get no record.
+    size over ``target_bytes``; the total comes from the listing, not the bytes.  An empty
+    file gives a record with empty content.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
     total = listing.agg(F.sum("length")).first()[0] or 0
     parts = max(1, -(-int(total) // target_bytes))
-    records = listing.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+    empty = empty_files(listing, src).select("path", F.lit(b"").alias("content"))
+    records = listing.select("path", "content").unionByName(empty)
+    records = records.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
     records.repartition(parts).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
@@ -153,11 +167,11 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every regular file under ``root`` with its relative path and length in bytes.
 
     Only the listing is read (the content column is pruned); files and folders
-    starting with ``.`` or ``_`` are skipped, as are files without content, as Spark's
-    listing does.
+    starting with ``.`` or ``_`` are skipped, as Spark's listing does.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listing.select(relative_path(F.col("path"), root).alias("path"), F.col("length").cast("long").alias("length"))
+    found = listing.select(relative_path(F.col("path"), root).alias("path"), F.col("length").cast("long").alias("length"))
+    return found.unionByName(empty_files(listing, root).withColumn("length", F.lit(0).cast("long")))
 
 
 # ---------------------------------------------------------------------------
