@@ -29,7 +29,7 @@ from loglens.llm.batches import annotate
 from loglens.sources.tables import read_table
 
 FILE = "word_bpe_49k.json"
-KNOWN_PARTS = 300_000
+KNOWN_PARTS = 500_000
 """Encoded words that a worker remembers; beyond that it forgets them all."""
 PIECE = 1 << 20
 """Longer texts are encoded in pieces of about so many letters, cut at white space."""
@@ -83,7 +83,7 @@ class Codec:
             if len(token) == 1 or i in made:
                 self._automaton.add_word(token, (len(token), i))
         self._automaton.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
 
     @staticmethod
@@ -123,7 +123,7 @@ class Codec:
     def _encode_symbols(self, text: str) -> list[int]:
         text = text[:-1] + chr(ord(text[-1]) + _LAST)
         fits = self._fits
-        if len(fits) > 300_000:
+        if len(fits) > 1_000_000:
             fits.clear()
         last = [-1] * (len(text) + 1)
         back = [0] * (len(text) + 1)
@@ -136,7 +136,7 @@ class Codec:
                 before = last[start]
                 if before < 0:
                     continue
-                pair = (before, token)
+                pair = before << 32 | token
                 good = fits.get(pair)
                 if good is None:
                     good = fits[pair] = self._may_adjoin(before, token)
@@ -157,7 +157,7 @@ class Codec:
             return b"".join(map(self._encode_part, cut))
         known = self._known
         if not part.isascii():
-            if any(unicodedata.category(c) == "Cn" for c in part):
+            if not part.isprintable() and any(unicodedata.category(c) == "Cn" for c in part):
                 return self._encode_unassigned(part)
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
         pieces = self._pieces.findall(part.lower())
