@@ -34,6 +34,18 @@ def test_typed_event_rows_match_python_rebuild(spark, sf_tiny):
     assert starts == tracking.start_logs(spark.read.parquet(f"{sf_tiny}/tracking_log_lines.parquet")).count() > 0
 
 
+def test_typed_tables_have_their_own_columns(spark, sf_tiny, tmp_path):
+    folder = str(tmp_path / "typed")
+    rows = tracking.typed_event_rows(spark, sf_tiny, folder)
+    counts = {r.kind: r["count"] for r in rows.groupBy("kind").count().collect()}
+    for kind in tracking.KINDS:
+        table = tracking.typed_table(spark, folder, kind)
+        own = tracking.EVENT_FIELDS.get(kind, tracking.START_FIELDS)
+        assert table.columns[-len(own) :] == own and table.count() == counts[kind]
+    praise = dict(tracking.typed_table(spark, folder, "praise").dtypes)
+    assert (praise["type"], dict(tracking.typed_table(spark, folder, "loading").dtypes)["type"]) == ("bigint", "string")
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     n=st.integers(min_value=1, max_value=120),
