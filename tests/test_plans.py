@@ -23,8 +23,8 @@ QUERIES = [
     sales.gmv_by_province,
     sales.broadcast_lookup,
     calendar.period_starts,
-    ads.ad_geo_totals,
-    ads.ad_click_trend,
+    ads.ad_clicks_per_batch,
+    ads.ad_ban_batches,
     applogs.running_sum_per_event,
     applogs.count_sliding_window,
     reports.late_report_records,
