@@ -29,8 +29,10 @@ from loglens.llm.batches import annotate
 from loglens.sources.tables import read_table
 
 FILE = "word_bpe_49k.json"
-KNOWN_PARTS = 500_000
+KNOWN_PARTS = 600_000
 """Encoded words that a worker remembers; beyond that it forgets them all."""
+LONG_PART = 5_000
+"""Words of so many letters aren't remembered, so that few of them can't fill the memory."""
 PIECE = 1 << 20
 """Longer texts are encoded in pieces of about so many letters, cut at white space."""
 
@@ -161,7 +163,7 @@ class Codec:
                 return self._encode_unassigned(part)
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
         pieces = self._pieces.findall(part.lower())
-        if len(part) >= 100:
+        if len(part) >= LONG_PART:
             return b"".join([np.array(self.encode_word(p), "<u4").tobytes() for p in pieces])
         for piece in pieces:
             if piece not in known:
@@ -198,9 +200,14 @@ class Codec:
         try:
             return b"".join([known[p] for p in parts])
         except KeyError:
-            found = {part: self._encode_part(part) for part in set(parts).difference(known)}
-            known.update((part, ids) for part, ids in found.items() if len(part) < 100)
-            return b"".join([known[p] if p in known else found[p] for p in parts])
+            new = set(parts).difference(known)
+            for part in new:
+                known[part] = self._encode_part(part)
+            ids = b"".join([known[p] for p in parts])
+            for part in new:
+                if len(part) >= LONG_PART:
+                    del known[part]
+            return ids
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings with single spaces between, as a file without decoder asks."""
