@@ -1,18 +1,20 @@
 """Scores documents by masked pseudo-likelihood.
 
 Every word is predicted from the words on both sides of it, as if it were masked, and the
-log probabilities are summed.  A small network sees the neighbours' classes and predicts
-the class of the masked word; the word's share of its class does the rest.  Frequent words
-are classes of their own, rarer ones share a class by how often they occur.
-
-Everything is counted over the whole corpus: words first, then how often each class stands
-between each pair of classes.  These counts are all that the network needs of the corpus,
-so training sees every word, yet the table that it reads is bounded by the class count.
+log probabilities are summed.  The network sees two words on each side.  Words have codes of
+two digits: it predicts the first digit, and then the second one given the first.  Frequent
+words have codes of their own.  All others share a code by their ending, which says much
+about how a word is used, and the word's share of its code does the rest.
+
+Counts and training cover the whole corpus.  Tasks train on their own texts from a common
+start, and the mean of their networks, weighted by words, is the result.  The vocabulary has
+no bound: every task has the counts of the most frequent words, and the counts of all others
+are joined to the documents that hold such words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,146 +22,253 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.batches import Words, annotate, word_chunks
+from loglens.llm.batches import BATCH_BYTES, Words, annotate, mix, word_chunks
 from loglens.session import checkpoint_dir
 from loglens.sources.tables import read_table
 
-CLASSES = 96
-"""Class 0 is the edge of a text, the last one all words outside the vocabulary."""
-BANDS = 15
-VOCABULARY = 50_000
+DIGITS = 64
+"""Values of each of the two digits of a code."""
+ENDINGS = 8 * DIGITS
+"""Codes for words by their ending; the first digit of these is below 8."""
+ALONE = DIGITS * DIGITS - ENDINGS
+"""Most frequent words, which have codes of their own."""
+COMMON = 50_000
+"""Words whose counts every task has.  The others' counts are joined."""
+STEPS = (-2, -1, 1, 2)
+"""Places of the words that the network sees, from the masked one."""
+SEEN, SEEN_ENDINGS = 512, 64
+"""Kinds of words on the input side: 0 is the edge of a text, the last 64 are endings."""
 HIDDEN = 24
-STEPS = 150
+BATCH = 2048
+RATE = 0.02
 _FLUSH = 1 << 20
+_SHAPES = ((len(STEPS), SEEN, HIDDEN), (HIDDEN, DIGITS), (DIGITS, HIDDEN), (HIDDEN, DIGITS))
+
+
+class Known(NamedTuple):
+    """What every task needs; its size doesn't follow the corpus."""
+
+    words: np.ndarray  #: sorted hashes of the common words
+    ranks: np.ndarray  #: place of each by frequency, from 0
+    logs: np.ndarray  #: log count of each
+    endings: np.ndarray  #: log count of all words that share the code of an ending
+    first: np.ndarray  #: log share of each first digit
+    second: np.ndarray  #: log share of each second digit, by first digit
+    weights: list[np.ndarray]  #: of the network, in the order of ``_SHAPES``
 
 
 class Model(NamedTuple):
-    words: np.ndarray  #: sorted hashes of the vocabulary
-    classes: np.ndarray  #: class of each of them
-    shares: np.ndarray  #: log share of each of them in its class
-    rare: float  #: log share of a word outside the vocabulary in its class
-    table: np.ndarray  #: log probability by class before, class after, class between
+    known: Known
+    counts: DataFrame  #: (key, log_n) of all words that occur more than once
+
+
+def _endings(chunk: Words) -> np.ndarray:
+    """The ending of each word: a hash of its last three bytes."""
+    total = np.ones(len(chunk.ends), np.uint64)
+    for back in (1, 2, 3):
+        at = chunk.ends - back
+        total = total * np.uint64(257) + np.where(at >= chunk.starts, chunk.data[np.maximum(at, 0)] | 32, 0).astype(np.uint64)
+    return (mix(total) % np.uint64(ENDINGS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their endings and counts, summed up for about a million words at a time."""
+
+    def counts() -> pa.RecordBatch:
+        keys, first, n = np.unique(np.concatenate(words), return_index=True, return_counts=True)
+        columns = [pa.array(keys.view(np.int64)), pa.array(np.concatenate(endings)[first].astype(np.int32)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "ending", "n"])
+
+    words: list[np.ndarray] = []
+    endings: list[np.ndarray] = []
+    for batch in batches:
+        for chunk in word_chunks(batch["text"]):
+            words.append(chunk.hashes)
+            endings.append(_endings(chunk))
+            if sum(map(len, words)) > _FLUSH:
+                yield counts()
+                words, endings = [], []
+    if words:
+        yield counts()
 
 
-def _counted(texts: DataFrame, keys: Callable[[Words], np.ndarray]) -> DataFrame:
-    """(key, n): how often each of the chunks' keys occurs in all texts."""
+def _codes(ranks: np.ndarray) -> np.ndarray:
+    """Codes of frequent words: the most frequent ones differ in the first digit."""
+    tops = DIGITS - ENDINGS // DIGITS
+    return (ENDINGS // DIGITS + ranks % tops) * DIGITS + ranks // tops
+
+
+def _look_up(known: Known, chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code, kind on the input side, log share in the code, and whether the count is known.
+
+    Where it isn't, the share is that of a word that occurs once.
+    """
+    endings = _endings(chunk)
+    if not len(known.words):
+        return endings, SEEN - SEEN_ENDINGS + endings % SEEN_ENDINGS, -known.endings[endings], np.zeros(len(endings), bool)
+    place = np.minimum(np.searchsorted(known.words, chunk.hashes), len(known.words) - 1)
+    found = known.words[place] == chunk.hashes
+    ranks = np.where(found, known.ranks[place], COMMON)
+    alone = ranks < ALONE
+    shares = np.where(alone, 0, np.where(found, known.logs[place], 0) - known.endings[endings])
+    kinds = np.where(ranks < SEEN - SEEN_ENDINGS - 1, ranks + 1, SEEN - SEEN_ENDINGS + endings % SEEN_ENDINGS)
+    return np.where(alone, _codes(ranks), endings), kinds, shares, found
+
+
+def _around(kinds: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """Kinds of the words around some places; 0 beyond the edges of their text."""
+    row = np.searchsorted(bounds, places, "right") - 1
+    low, high = bounds[row], bounds[row + 1]
+    near = [places + step for step in STEPS]
+    return [np.where((at >= low) & (at < high), kinds[np.clip(at, 0, len(kinds) - 1)], 0) for at in near]
+
+
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def predict(known: Known, near: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log shares of all first digits, and of all second ones after ``first``; then the hidden layers."""
+    inputs, to_first, after, to_second = known.weights
+    total = sum(inputs[i][kinds] for i, kinds in enumerate(near))
+    one, two = np.tanh(total), np.tanh(total + after[first])
+    return _log_shares(one @ to_first + known.first), _log_shares(two @ to_second + known.second[first]), one, two
+
+
+def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of ``values`` for each place."""
+    order = np.argsort(places, kind="stable")
+    ordered = places[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    out = np.zeros((size, values.shape[1]), np.float32)
+    out[ordered[starts]] = np.add.reduceat(values[order], starts)
+    return out
+
+
+def slopes(known: Known, near: list[np.ndarray], codes: np.ndarray) -> list[np.ndarray]:
+    """How the mean negative log probability of the codes changes with each weight."""
+    first, second = np.divmod(codes, DIGITS)
+    logs_one, logs_two, one, two = predict(known, near, first)
+    errors = []
+    for logs, digit in ((logs_one, first), (logs_two, second)):
+        error = np.exp(logs) / np.float32(len(codes))
+        error[np.arange(len(codes)), digit] -= np.float32(1 / len(codes))
+        errors.append(error)
+    _, to_first, _, to_second = known.weights
+    inner_two = (errors[1] @ to_second.T) * (1 - two**2)
+    inner = (errors[0] @ to_first.T) * (1 - one**2) + inner_two
+    inputs = np.stack([_sums(kinds, inner, SEEN) for kinds in near])
+    return [inputs, one.T @ errors[0], _sums(first, inner_two, DIGITS), two.T @ errors[1]]
+
+
+def _trained(texts: DataFrame, known: Known, batch: int) -> Known:
+    """One pass over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for batch in batches:
-            for chunk in word_chunks(batch["text"]):
-                waiting.append(keys(chunk))
-                if sum(map(len, waiting)) > _FLUSH:
-                    yield _counts(waiting)
-                    waiting = []
-        if waiting:
-            yield _counts(waiting)
-
-    counts = texts.select("text").mapInArrow(run, "key long, n long")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _counts(parts: list[np.ndarray]) -> pa.RecordBatch:
-    keys, n = np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-
-def _look_up(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class and log share in the class of each word."""
-    if not len(model.words):
-        return np.full(len(hashes), CLASSES - 1), np.full(len(hashes), model.rare)
-    place = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-    known = model.words[place] == hashes
-    return np.where(known, model.classes[place], CLASSES - 1), np.where(known, model.shares[place], model.rare)
-
-
-def _triples(model: Model, chunk: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each word (class before, class after, own class) as one number, and its share."""
-    own, shares = _look_up(model, chunk.hashes)
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:], after[:-1] = own[:-1], own[1:]
-    filled = np.flatnonzero(np.diff(chunk.bounds))
-    before[chunk.bounds[filled]] = 0
-    after[chunk.bounds[filled + 1] - 1] = 0
-    return (before * CLASSES + after) * CLASSES + own, shares
-
-
-def fit(counts: np.ndarray, steps: int = STEPS) -> np.ndarray:
-    """Train the network on counts by (before, after, between); return its log probabilities."""
-    draw, size = np.random.default_rng(1), len(counts)
-    seen = counts.reshape(size * size, size)
-    weight = seen.sum(axis=1)
-    used = np.flatnonzero(weight)
-    before, after = np.divmod(used, size)
-    total = max(weight.sum(), 1)
-    unigram = np.log((seen.sum(axis=0) + 0.5) / (total + 0.5 * size))
-    parts = [draw.normal(0, 0.1, s).astype(np.float32) for s in ((size, HIDDEN), (size, HIDDEN), (HIDDEN, size))]
-    parts.append(unigram.astype(np.float32))
-    first, second = ([np.zeros_like(p) for p in parts] for _ in range(2))
-    target, share = (seen[used] / total).astype(np.float32), (weight[used] / total).astype(np.float32)[:, None]
-
-    def forward(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(parts[0][left] + parts[1][right])
-        scores = hidden @ parts[2] + parts[3]
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    for step in range(1, steps + 1 if len(used) else 1):
-        hidden, logs = forward(before, after)
-        error = np.exp(logs) * share - target
-        inner = (error @ parts[2].T) * (1 - hidden**2)
-        slopes = [np.zeros_like(parts[0]), np.zeros_like(parts[1]), hidden.T @ error, error.sum(axis=0)]
-        np.add.at(slopes[0], before, inner)
-        np.add.at(slopes[1], after, inner)
-        for i, slope in enumerate(slopes):
-            first[i] = 0.9 * first[i] + 0.1 * slope
-            second[i] = 0.99 * second[i] + 0.01 * slope**2
-            parts[i] -= 0.05 * first[i] / (1 - 0.9**step) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-9)
-    left, right = np.divmod(np.arange(size * size), size)
-    return forward(left, right)[1].reshape(counts.shape)
-
-
-def train(docs: DataFrame) -> Model:
-    """Count and learn over all texts; null and empty ones add nothing."""
-    checkpoint_dir(docs.sparkSession)
-    words = _counted(docs, lambda chunk: chunk.hashes).checkpoint()
-    total = words.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow()
-    n = top["n"].to_numpy().astype(float)
-    alone = CLASSES - BANDS - 2
-    band = np.clip(np.log2(n[alone] / np.maximum(n, 1)).astype(int), 0, BANDS - 1) if len(n) > alone else np.zeros(len(n), int)
-    classes = np.where(np.arange(len(n)) < alone, np.arange(len(n)) + 1, alone + 1 + band)
-    shares = np.log(n / np.bincount(classes, n, minlength=CLASSES)[classes]) if len(n) else n
-    rare = -np.log(max((total.kinds or 0) - len(n), 1))
-    order = np.argsort(top["key"].to_numpy().view(np.uint64))
-    model = Model(top["key"].to_numpy().view(np.uint64)[order], classes[order], shares[order], rare, np.zeros(0))
-
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    # At most CLASSES ** 3 rows, whatever the size of the corpus.
-    found = _counted(docs, lambda chunk: _triples(shared.value, chunk)[0]).toArrow()
-    counts = np.zeros(CLASSES**3)
-    counts[found["key"].to_numpy()] = found["n"].to_numpy()
-    return model._replace(table=fit(counts.reshape(CLASSES, CLASSES, CLASSES)).astype(np.float32).ravel())
+        start, draw, words, step = shared.value, np.random.default_rng(1), 0, 0
+        own = start._replace(weights=[w.copy() for w in start.weights])
+        means, squares = ([np.zeros_like(w) for w in own.weights] for _ in range(2))
+        for texts in batches:
+            for chunk in word_chunks(texts["text"]):
+                codes, kinds, _, _ = _look_up(own, chunk)
+                order = draw.permutation(len(codes))
+                words += len(codes)
+                for at in range(0, len(order), batch):
+                    places, step = order[at : at + batch], step + 1
+                    for i, slope in enumerate(slopes(own, _around(kinds, chunk.bounds, places), codes[places])):
+                        means[i] += 0.1 * (slope - means[i])
+                        squares[i] += 0.01 * (slope**2 - squares[i])
+                        size = np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-6
+                        own.weights[i] -= RATE / (1 - 0.9**step) * means[i] / size
+        if words:
+            values = np.concatenate([w.ravel() for w in own.weights])
+            columns = [pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values), pa.array(np.full(len(values), words))]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "words"])
+
+    found = texts.mapInArrow(run, "place int, value float, words long")
+    mean = found.groupBy("place").agg((F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value")).toArrow()
+    if not mean.num_rows:
+        return known
+    values = np.zeros(mean.num_rows, np.float32)
+    values[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    ends = np.cumsum([w.size for w in known.weights])[:-1]
+    return known._replace(weights=[v.reshape(s) for v, s in zip(np.split(values, ends), _SHAPES, strict=True)])
+
+
+def train(docs: DataFrame, passes: int = 1, batch: int = BATCH) -> Model:
+    """Count and learn over all texts; null and empty ones add nothing.
+
+    One pass is enough for a large corpus.  Small ones need more of them, or smaller batches.
+    """
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    texts = docs.select("text")
+    found = texts.mapInArrow(_count, "key long, ending int, n long")
+    words = found.groupBy("key").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
+    top = words.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    keys, endings, n = top["key"].to_numpy().view(np.uint64), top["ending"].to_numpy(), top["n"].to_numpy().astype(float)
+    shared = np.zeros(ENDINGS)
+    for row in words.groupBy("ending").agg(F.sum("n").alias("n")).collect():  # one row for each ending
+        shared[row.ending] = row.n
+    np.subtract.at(shared, endings[:ALONE], n[:ALONE])
+
+    codes = np.zeros(DIGITS * DIGITS)
+    codes[:ENDINGS] = shared
+    codes[_codes(np.arange(len(n[:ALONE])))] = n[:ALONE]
+    codes = codes.reshape(DIGITS, DIGITS) + 0.001
+    draw, order = np.random.default_rng(1), np.argsort(keys)
+    known = Known(
+        keys[order],
+        order,
+        np.log(n[order]),
+        np.log(np.maximum(shared, 1)),
+        np.log(codes.sum(axis=1) / codes.sum()).astype(np.float32),
+        np.log(codes / codes.sum(axis=1, keepdims=True)).astype(np.float32),
+        [draw.normal(0, 0.1, shape).astype(np.float32) for shape in _SHAPES],
+    )
+    for _ in range(passes):
+        known = _trained(texts, known, batch)
+    return Model(known, words.where("n > 1").select("key", F.log("n").alias("log_n")))
 
 
 def score(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataFrame:
     """Per document ``row`` (the kept columns), ``n_words`` and ``log_likelihood``.
 
     The natural logarithm of the chance of each word given its neighbours, summed over the
-    whole text.  Null, empty and wordless texts have 0 words and 0.  Every row gives one row.
+    whole text.  A word that the corpus lacks counts like one that it has once.  Null, empty
+    and wordless texts have 0 words and 0.  Every row gives one row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    checkpoint_dir(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model.known)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        known, n_words, logs = shared.value, [np.zeros(0, np.int64)], [np.zeros(0)]
+        known, n_words, sums = shared.value, [np.zeros(0, np.int64)], [np.zeros(0)]
+        rare, n_rare = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for chunk in word_chunks(texts):
-            places, shares = _triples(known, chunk)
-            sums = np.concatenate([[0], np.cumsum(known.table[places] + shares)])
+            codes, kinds, logs, found = _look_up(known, chunk)
+            for at in range(0, len(codes), BATCH):
+                places = np.arange(at, min(at + BATCH, len(codes)))
+                first, second = np.divmod(codes[places], DIGITS)
+                one, two, _, _ = predict(known, _around(kinds, chunk.bounds, places), first)
+                logs[places] += one[places - at, first] + two[places - at, second]
             n_words.append(np.diff(chunk.bounds))
-            logs.append(np.diff(sums[chunk.bounds]))
-        return [pa.array(np.concatenate(n_words)), pa.array(np.concatenate(logs))]
-
-    return annotate(docs, compute, "n_words long, log_likelihood double", keep)
+            sums.append(np.diff(np.concatenate([[0], np.cumsum(logs)])[chunk.bounds]))
+            rare.append(chunk.hashes[~found])
+            n_rare.append(np.diff(np.concatenate([[0], np.cumsum(~found)])[chunk.bounds]))
+        ends = pa.array(np.cumsum(np.concatenate(n_rare)).astype(np.int32))
+        words = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare).view(np.int64)))
+        return [pa.array(np.concatenate(n_words)), pa.array(np.concatenate(sums)), words]
+
+    found = annotate(docs, compute, "n_words long, log_known double, rare array<long>", keep)
+    found = found.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    rare = found.select("id", F.explode("rare").alias("key")).join(model.counts, "key")
+    more = rare.groupBy("id").agg(F.sum("log_n").alias("log_rare"))
+    total = F.col("log_known") + F.coalesce("log_rare", F.lit(0.0))
+    return found.drop("rare").join(more, "id", "left").select("row", "n_words", total.alias("log_likelihood"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
