@@ -4,7 +4,11 @@ Texts are cut into overlapping windows of word shingles.  MinHash bands over a w
 retrieve the licence templates that have a window like it; then the exact share of the
 template's shingles that stand around that place decides.  Template windows begin at
 every shingle, so a notice copied as it is always shares a window, and so all bands.  A
-window with four of five shingles in common shares one with a chance of 99.97 %.
+window that shares four of five of its shingles has a Jaccard similarity of 0.67 and so
+shares a band with a chance of 99.1 %.
+
+Many notices differ in a few words only, such as the version.  A template is therefore not
+reported where another one fits better and has all the wording that was found of it.
 """
 
 from __future__ import annotations
@@ -38,6 +42,16 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
@@ -56,7 +70,7 @@ def _band_keys(shingles: np.ndarray, size: int, step: int) -> tuple[np.ndarray,
     for band in range(BANDS):
         key = np.full(count, band + size, _U64)
         for row in range(BAND_ROWS):
-            odd = _U64(2 * (band * BAND_ROWS + row) + 1) * _U64(0x9E3779B97F4A7C15)
+            odd = _U64((2 * (band * BAND_ROWS + row) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
             values = shingles * odd
             values ^= values >> _U64(29)
             if step > 1:
@@ -104,18 +118,30 @@ class Index:
         return np.unique(np.concatenate(out), axis=0)
 
 
+def _best(index: Index, found: dict[int, tuple[float, np.ndarray]]) -> dict[str, float]:
+    """Share by name, from the share and the shingles found of each template."""
+    best: dict[str, float] = {}
+    for which, (share, wording) in found.items():
+        better = (index.shingles[other] for other, (more, _) in found.items() if (more, -other) > (share, -which))
+        if not any(np.isin(wording, template).all() for template in better):
+            name = index.names[which]
+            best[name] = max(share, best.get(name, 0))
+    return best
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per document and licence: (doc_id, license, containment).
 
     ``templates`` are (name, text) pairs of at least five words.  ``containment`` is the
-    largest share of a template's shingles found around one place, at least 0.8.  Null and
-    empty texts hold no notice.  Repeated rows each give their rows.
+    largest share of a template's shingles found around one place, at least 0.8.  Of templates
+    that differ in a few words the best fitting one counts; if several fit equally well, the
+    first in the list.  Null and empty texts hold no notice.  Repeated rows each give their rows.
     """
     index = docs.sparkSession.sparkContext.broadcast(Index(templates or TEMPLATES))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         known = index.value
-        found: list[dict[str, float]] = [{} for _ in range(len(texts))]
+        found: list[dict[int, tuple[float, np.ndarray]]] = [{} for _ in range(len(texts))]
         for chunk in word_chunks(texts):
             shingles, bounds = _shingles(chunk.hashes), chunk.bounds
             checked = set()
@@ -128,11 +154,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                 checked.add((row, which, at // span))
                 low, high = (at // span - 1) * span, (at // span + 2) * span
                 near = shingles[max(low, bounds[row]) : max(min(high, bounds[row + 1] - SHINGLE + 1), 0)]
-                share = float(np.isin(template, near).mean())
+                present = np.isin(template, near)
+                share = float(present.mean())
                 if share >= CONTAINMENT:
-                    best = found[chunk.first_row + row]
-                    best[known.names[which]] = max(share, best.get(known.names[which], 0))
-        return [pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.float64()))]
+                    most, wording = found[chunk.first_row + row].get(which, (0.0, template[:0]))
+                    found[chunk.first_row + row][which] = max(share, most), np.union1d(wording, template[present])
+        return [pa.array([list(_best(known, f).items()) for f in found], pa.map_(pa.string(), pa.float64()))]
 
     found = annotate(docs, compute, "licenses map<string, double>", ["doc_id"])
     return found.select("row.doc_id", F.explode("licenses").alias("license", "containment"))

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -32,6 +33,49 @@ def test_edited_long_notice_is_found(spark):
     assert [(r.doc_id, r.license) for r in found] == [(1, "GPL-3.0")] and 0.8 <= found[0].containment < 1
 
 
+def test_notices_that_differ_in_a_few_words(spark):
+    texts = dict(reversed(TEMPLATES)) | {"GPL-2.0": TEMPLATES[10][1], "GPL-3.0": TEMPLATES[4][1]}
+    edited = texts["GPL-2.0"].replace("redistribute", "share")
+    rows = [
+        (1, f"{prose(9)} {texts['GPL-2.0']} {texts['GPL-3.0']}"),
+        (2, f"{texts['AGPL-3.0']} {prose(200)} {edited}"),
+        (3, edited),
+        (4, f"{texts['LGPL-3.0']} {texts['LGPL-2.1']}"),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "GPL-2.0"), (1, "GPL-3.0"), (2, "AGPL-3.0"), (2, "GPL-2.0"), (3, "GPL-2.0"), (4, "LGPL-2.1"), (4, "LGPL-3.0"),
+    ]
+
+
+def plain_licenses(text):
+    """Licences by comparing every template with every place of the text."""
+
+    def shingles(t):
+        words = re.findall(r"[0-9a-z]+", t.lower())
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    own, found = shingles(text), []
+    for i, (name, template) in enumerate(TEMPLATES):
+        wanted = set(shingles(template))
+        hits = [wanted & set(own[i : i + len(wanted)]) for i in range(len(own))]
+        most = max(map(len, hits), default=0)
+        if most >= 0.8 * len(wanted):
+            found.append((name, (most / len(wanted), -i), max(hits, key=len), wanted))
+    return {n for n, fit, hit, _ in found if not any(more > fit and hit <= other for _, more, _, other in found)}
+
+
+def test_edited_notices_equal_a_search_of_every_place(spark):
+    rows = []
+    for i in range(200):
+        words = TEMPLATES[i % len(TEMPLATES)][1].split()
+        for _ in range(i // len(TEMPLATES) % 3):
+            words[draw.randrange(len(words))] = "changed"
+        rows.append((i, f"{prose(30)} {' '.join(words)} {prose(30)}"))
+    found = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i, name) for i, text in rows for name in plain_licenses(text)}
+
+
 def test_empty_table_and_short_template(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert scan_licenses(empty).count() == 0
