@@ -2,8 +2,8 @@
 
 Every word is predicted from the words on both sides of it, as if it were masked, and the
 log probabilities are summed.  The network sees two words on each side.  Words have codes of
-two digits: it predicts the first digit, and then the second one given the first.  Frequent
-words have codes of their own.  All others share a code by their ending, which says much
+three digits: it predicts the first digit, and then each further one given those before it.
+Frequent words have codes of their own.  All others share a code by their ending, which says much
 about how a word is used, and the word's share of its code does the rest.
 
 Counts and training cover the whole corpus.  Tasks train on their own texts from a common
@@ -26,11 +26,11 @@ from loglens.llm.batches import BATCH_BYTES, Words, annotate, mix, word_chunks
 from loglens.session import checkpoint_dir
 from loglens.sources.tables import read_table
 
-DIGITS = 64
-"""Values of each of the two digits of a code."""
-ENDINGS = 8 * DIGITS
-"""Codes for words by their ending; the first digit of these is below 8."""
-ALONE = DIGITS * DIGITS - ENDINGS
+DIGITS, LENGTH = 16, 3
+"""Values of a digit, and digits of a code."""
+ENDINGS = 2 * DIGITS**2
+"""Codes for words by their ending; the first digit of these is 0 or 1."""
+ALONE = DIGITS**LENGTH - ENDINGS
 """Most frequent words, which have codes of their own."""
 COMMON = 50_000
 """Words whose counts every task has.  The others' counts are joined."""
@@ -39,10 +39,10 @@ STEPS = (-2, -1, 1, 2)
 SEEN, SEEN_ENDINGS = 512, 64
 """Kinds of words on the input side: 0 is the edge of a text, the last 64 are endings."""
 HIDDEN = 24
-BATCH = 2048
+BATCH = 1024
 RATE = 0.02
 _FLUSH = 1 << 20
-_SHAPES = ((len(STEPS), SEEN, HIDDEN), (HIDDEN, DIGITS), (DIGITS, HIDDEN), (HIDDEN, DIGITS))
+_SHAPES = [(len(STEPS), SEEN, HIDDEN)] + [s for i in range(LENGTH) for s in ((DIGITS**i, HIDDEN), (HIDDEN, DIGITS))]
 
 
 class Known(NamedTuple):
@@ -52,8 +52,7 @@ class Known(NamedTuple):
     ranks: np.ndarray  #: place of each by frequency, from 0
     logs: np.ndarray  #: log count of each
     endings: np.ndarray  #: log count of all words that share the code of an ending
-    first: np.ndarray  #: log share of each first digit
-    second: np.ndarray  #: log share of each second digit, by first digit
+    shares: list[np.ndarray]  #: for each digit its log shares, by the digits before it
     weights: list[np.ndarray]  #: of the network, in the order of ``_SHAPES``
 
 
@@ -93,9 +92,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _codes(ranks: np.ndarray) -> np.ndarray:
-    """Codes of frequent words: the most frequent ones differ in the first digit."""
-    tops = DIGITS - ENDINGS // DIGITS
-    return (ENDINGS // DIGITS + ranks % tops) * DIGITS + ranks // tops
+    """Codes of frequent words: the most frequent ones differ in the first digits."""
+    tops = DIGITS - ENDINGS // DIGITS**2
+    rest = ranks // tops
+    return ((DIGITS - tops + ranks % tops) * DIGITS + rest % DIGITS) * DIGITS + rest // DIGITS
 
 
 def _look_up(known: Known, chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -123,25 +123,25 @@ def _around(kinds: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> list[n
     return [np.where((at >= low) & (at < high), kinds[np.clip(at, 0, len(kinds) - 1)], 0) for at in near]
 
 
-def _log_shares(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
-
-
-def predict(known: Known, near: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log shares of all first digits, and of all second ones after ``first``; then the hidden layers."""
-    inputs, to_first, after, to_second = known.weights
-    total = sum(inputs[i][kinds] for i, kinds in enumerate(near))
-    one, two = np.tanh(total), np.tanh(total + after[first])
-    return _log_shares(one @ to_first + known.first), _log_shares(two @ to_second + known.second[first]), one, two
+def predict(known: Known, near: list[np.ndarray], codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each digit: the digits before it as one number, the digit, log shares of all digits
+    (a column for each word), and the hidden layer."""
+    total = sum(known.weights[0][i][kinds] for i, kinds in enumerate(near))
+    for i in range(LENGTH):
+        after, out = known.weights[2 * i + 1 : 2 * i + 3]
+        before, digit = np.divmod(codes // DIGITS ** (LENGTH - 1 - i), DIGITS)
+        hidden = np.tanh(total + after[before])
+        scores = out.T @ hidden.T + known.shares[i].T[:, before]
+        scores -= scores.max(axis=0)
+        yield before, digit, scores - np.log(np.exp(scores).sum(axis=0)), hidden
 
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows of ``values`` for each place."""
+    places = places.astype(np.int16)  # which sorts fast
     order = np.argsort(places, kind="stable")
     ordered = places[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    starts = np.flatnonzero(np.diff(ordered, prepend=np.int16(-1)))
     out = np.zeros((size, values.shape[1]), np.float32)
     out[ordered[starts]] = np.add.reduceat(values[order], starts)
     return out
@@ -149,18 +149,15 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def slopes(known: Known, near: list[np.ndarray], codes: np.ndarray) -> list[np.ndarray]:
     """How the mean negative log probability of the codes changes with each weight."""
-    first, second = np.divmod(codes, DIGITS)
-    logs_one, logs_two, one, two = predict(known, near, first)
-    errors = []
-    for logs, digit in ((logs_one, first), (logs_two, second)):
-        error = np.exp(logs) / np.float32(len(codes))
-        error[np.arange(len(codes)), digit] -= np.float32(1 / len(codes))
-        errors.append(error)
-    _, to_first, _, to_second = known.weights
-    inner_two = (errors[1] @ to_second.T) * (1 - two**2)
-    inner = (errors[0] @ to_first.T) * (1 - one**2) + inner_two
-    inputs = np.stack([_sums(kinds, inner, SEEN) for kinds in near])
-    return [inputs, one.T @ errors[0], _sums(first, inner_two, DIGITS), two.T @ errors[1]]
+    found, total, rows = [], 0, np.arange(len(codes))
+    for i, (before, digit, logs, hidden) in enumerate(predict(known, near, codes)):
+        error = np.exp(logs)
+        error[digit, rows] -= 1
+        error *= np.float32(1 / len(codes))
+        inner = (error.T @ known.weights[2 * i + 2].T) * (1 - hidden**2)
+        found += [_sums(before, inner, DIGITS**i), (error @ hidden).T]
+        total = total + inner
+    return [np.stack([_sums(kinds, total, SEEN) for kinds in near]), *found]
 
 
 def _trained(texts: DataFrame, known: Known, batch: int) -> Known:
@@ -216,18 +213,17 @@ def train(docs: DataFrame, passes: int = 1, batch: int = BATCH) -> Model:
         shared[row.ending] = row.n
     np.subtract.at(shared, endings[:ALONE], n[:ALONE])
 
-    codes = np.zeros(DIGITS * DIGITS)
+    codes = np.zeros(DIGITS**LENGTH)
     codes[:ENDINGS] = shared
     codes[_codes(np.arange(len(n[:ALONE])))] = n[:ALONE]
-    codes = codes.reshape(DIGITS, DIGITS) + 0.001
+    digits = [(codes + 0.001).reshape(DIGITS**i, DIGITS, -1).sum(axis=2) for i in range(LENGTH)]
     draw, order = np.random.default_rng(1), np.argsort(keys)
     known = Known(
         keys[order],
         order,
         np.log(n[order]),
         np.log(np.maximum(shared, 1)),
-        np.log(codes.sum(axis=1) / codes.sum()).astype(np.float32),
-        np.log(codes / codes.sum(axis=1, keepdims=True)).astype(np.float32),
+        [np.log(d / d.sum(axis=1, keepdims=True)).astype(np.float32) for d in digits],
         [draw.normal(0, 0.1, shape).astype(np.float32) for shape in _SHAPES],
     )
     for _ in range(passes):
@@ -252,9 +248,8 @@ def score(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataF
             codes, kinds, logs, found = _look_up(known, chunk)
             for at in range(0, len(codes), BATCH):
                 places = np.arange(at, min(at + BATCH, len(codes)))
-                first, second = np.divmod(codes[places], DIGITS)
-                one, two, _, _ = predict(known, _around(kinds, chunk.bounds, places), first)
-                logs[places] += one[places - at, first] + two[places - at, second]
+                for _, digit, shares, _ in predict(known, _around(kinds, chunk.bounds, places), codes[places]):
+                    logs[places] += shares[digit, places - at]
             n_words.append(np.diff(chunk.bounds))
             sums.append(np.diff(np.concatenate([[0], np.cumsum(logs)])[chunk.bounds]))
             rare.append(chunk.hashes[~found])

@@ -41,19 +41,20 @@ def plain_score(known, counts, text):
     rank = {w: ranks.get(int(c.hashes[0]), lm.COMMON) for w, c in zip(words, chunks, strict=True)}
     limit = lm.SEEN - lm.SEEN_ENDINGS
     kinds = [rank[w] + 1 if rank[w] + 1 < limit else limit + ending[w] % lm.SEEN_ENDINGS for w in words]
-    inputs, to_first, after, to_second = (w.astype(float) for w in known.weights)
+    weights = [w.astype(float) for w in known.weights]
     total = 0.0
     for i, word in enumerate(words):
-        tops = lm.DIGITS - lm.ENDINGS // lm.DIGITS
         alone = rank[word] < lm.ALONE
-        first = lm.DIGITS - tops + rank[word] % tops if alone else ending[word] // lm.DIGITS
-        second = rank[word] // tops if alone else ending[word] % lm.DIGITS
-        seen = sum(inputs[j][kinds[i + s] if 0 <= i + s < len(words) else 0] for j, s in enumerate(lm.STEPS))
-        for scores, digit in (
-            (np.tanh(seen) @ to_first + known.first, first),
-            (np.tanh(seen + after[first]) @ to_second + known.second[first], second),
-        ):
+        if alone:
+            digits = 2 + rank[word] % 14, rank[word] // 14 % 16, rank[word] // 14 // 16
+        else:
+            digits = ending[word] // 256, ending[word] // 16 % 16, ending[word] % 16
+        seen = sum(weights[0][j][kinds[i + s] if 0 <= i + s < len(words) else 0] for j, s in enumerate(lm.STEPS))
+        before = 0
+        for j, digit in enumerate(digits):
+            scores = np.tanh(seen + weights[2 * j + 1][before]) @ weights[2 * j + 2] + known.shares[j][before]
             total += scores[digit] - math.log(np.exp(scores).sum())
+            before = before * 16 + digit
         if not alone:
             total += math.log(max(counts[word], 1)) - known.endings[ending[word]]
     return total
@@ -75,18 +76,16 @@ def test_scores_equal_plain_python_over_a_vocabulary_beyond_the_common_words(spa
 
 def test_slopes_equal_small_differences():
     rng = np.random.default_rng(4)
-    shares = [np.zeros(lm.DIGITS), np.zeros((lm.DIGITS, lm.DIGITS))]
+    shares = [np.zeros((lm.DIGITS**i, lm.DIGITS)) for i in range(lm.LENGTH)]
     weights = [rng.normal(0, 0.3, s) for s in lm._SHAPES]
-    known = lm.Known(*[np.zeros(0)] * 4, *shares, weights)
+    known = lm.Known(*[np.zeros(0)] * 4, shares, weights)
     near, codes = [rng.integers(0, 5, 40) for _ in lm.STEPS], rng.integers(0, 300, 40)
 
     def loss():
-        first, second = np.divmod(codes, lm.DIGITS)
-        one, two, _, _ = lm.predict(known, near, first)
-        return -(one[np.arange(40), first] + two[np.arange(40), second]).mean()
+        return -sum(logs[digit, np.arange(40)].mean() for _, digit, logs, _ in lm.predict(known, near, codes))
 
     found = lm.slopes(known, near, codes)
-    for weight, slope, place in zip(weights, found, [(1, 3, 2), (5, 4), (2, 7), (3, 9)], strict=True):
+    for weight, slope, place in zip(weights, found, [(1, 3, 2), (0, 4), (5, 1), (0, 7), (3, 9), (2, 7), (6, 3)], strict=True):
         weight[place] += 1e-4
         above = loss()
         weight[place] -= 2e-4
