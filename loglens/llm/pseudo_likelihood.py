@@ -138,13 +138,9 @@ def predict(known: Known, near: list[np.ndarray], codes: np.ndarray) -> Iterator
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows of ``values`` for each place."""
-    places = places.astype(np.int16)  # which sorts fast
-    order = np.argsort(places, kind="stable")
-    ordered = places[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=np.int16(-1)))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[ordered[starts]] = np.add.reduceat(values[order], starts)
-    return out
+    width = values.shape[1]
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), size * width).astype(np.float32).reshape(size, width)
 
 
 def slopes(known: Known, near: list[np.ndarray], codes: np.ndarray) -> list[np.ndarray]:
