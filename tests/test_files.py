@@ -1,7 +1,7 @@
 """Packing, listing and copying of files and cells."""
 
 from loglens.plans.cells import copy_columns
-from loglens.sources.files import file_inventory, pack_files
+from loglens.sources.files import file_inventory, list_files, pack_files
 
 
 def test_empty_and_nested_files_are_packed_and_listed(spark, tmp_path):
@@ -25,3 +25,10 @@ def test_copying_columns_again_doubles_nothing(spark, tmp_path):
     copy_columns(cells, [("act", "page")], target)
     copied = spark.read.parquet(target).select(*cells.columns).collect()
     assert sorted(map(tuple, copied)) == sorted(rows[:3])
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    """Each task reports to the driver, so their number must follow the bytes, not the files."""
+    for i in range(150):
+        (tmp_path / f"{i}.txt").write_text("x")
+    assert list_files(spark, str(tmp_path)).select("path").rdd.getNumPartitions() == 1
