@@ -12,7 +12,7 @@ from loglens.functions.exprs import half_up_ratio, line_tokens
 from loglens.operators.pairing import pair_once
 from loglens.operators.ranking import ranked_top_n, top_n_per_group
 from loglens.operators.scan import Scan, prefix_scan
-from loglens.plans import ads, graph
+from loglens.plans import ads, graph, text
 from loglens.plans.reports import classify_lateness
 from loglens.plans.weblogs import java_prefix_hash
 
@@ -308,3 +308,17 @@ def test_action_counters_fill_during_a_partitioned_write(spark, sf_small, tmp_pa
     write_partitioned(observed, str(tmp_path / "actions"), ["date"])
     assert spark.read.parquet(str(tmp_path / "actions")).count() == actions.count()
     assert_same(counters_frame(spark, obs), duck(sf_small), ACTION_KIND_COUNTERS_SQL)
+
+
+def test_words_of_single_documents_are_counted_without_a_shuffle(spark):
+    rows = [(1, "a b a\nb  c \n\nd a\n"), (2, ""), (3, None), (4, "x\n\n\n\n"), (5, "a"), (5, "a b"), (None, "n n"), (None, "n")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    single = documents.where("doc_id < 5")
+    within = text.count_within_rows(single, 3)
+    assert "Exchange" not in within._jdf.queryExecution().executedPlan().toString()
+    assert sorted(within.collect()) == sorted(text.count_across_rows(single, 3).collect())
+    counts = {(r.doc_id, r.chunk_id, r.word): r["count"] for r in text.chunk_word_counts(documents).collect()}
+    assert counts == {
+        (1, 0, "a"): 2, (1, 0, "b"): 2, (1, 0, ""): 1, (1, 0, "c"): 1, (1, 1, "d"): 1, (1, 1, "a"): 1,
+        (4, 0, "x"): 1, (5, 0, "a"): 2, (5, 0, "b"): 1, (None, 0, "n"): 3,
+    }
