@@ -1,9 +1,9 @@
 """Shared friends: for every two people, the friends both of them list.
 
-Edges are directed ``(person, friend)``.  Two people share a friend when both list it, so
-pairs come from a self-join of the edges on ``friend``.  A friend listed by n people yields
-n(n-1)/2 pairs, all of which belong in the output; adaptive execution splits the join of a
-popular friend over several tasks.
+Edges are directed ``(person, friend)``.  Two people share a friend when both list it.  A friend
+listed by n people yields n(n-1)/2 pairs, all of which belong in the output.  What is shuffled is one
+row per edge, with the later people on the same friend's list as an array, so a pair takes one number
+there and not a row.
 """
 
 from __future__ import annotations
@@ -11,11 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LISTERS = 1000
+"""People of one friend whose pairs a row makes; a popular friend is spread over several rows."""
+PAIRS = 1 << 20
+"""Pairs and friends that a task groups, about, so that it can sort them in memory."""
+
 
 def common_friends(edges: DataFrame) -> DataFrame:
     """``person_a < person_b`` with the sorted distinct friends both list."""
     listed = edges.select("person", "friend").where("person is not null and friend is not null").distinct()
-    left, right = (listed.withColumnRenamed("person", f"person_{side}") for side in "ab")
-    pairs = left.join(right, "friend").where(F.col("person_a") < F.col("person_b"))
+    sizes = listed.groupBy("friend").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    lists = listed.groupBy("friend").agg(F.sort_array(F.collect_list("person")).alias("people")).where(F.size("people") > 1)
+    starts = F.sequence(F.lit(1), F.size("people"), F.lit(LISTERS))
+    parts = lists.select("friend", "people", F.explode(starts).alias("start")).repartition("friend", "start")
+    places = F.sequence("start", F.least(F.col("start") + LISTERS - 1, F.size("people")))
+    rows = parts.select("friend", "people", F.explode(places).alias("place")).where(F.col("place") < F.size("people"))
+    later = F.slice("people", F.col("place") + 1, F.size("people"))
+    rows = rows.select(F.element_at("people", F.col("place")).alias("person_a"), "friend", later.alias("later"))
+    pairs = rows.repartition(int(total) // PAIRS + 1, "person_a").select("person_a", F.explode("later").alias("person_b"), "friend")
     # Edges are distinct, so a plain list already holds each friend once.
     return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("common_friends"))

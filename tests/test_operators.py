@@ -322,3 +322,11 @@ def test_words_of_single_documents_are_counted_without_a_shuffle(spark):
         (1, 0, "a"): 2, (1, 0, "b"): 2, (1, 0, ""): 1, (1, 0, "c"): 1, (1, 1, "d"): 1, (1, 1, "a"): 1,
         (4, 0, "x"): 1, (5, 0, "a"): 2, (5, 0, "b"): 1, (None, 0, "n"): 3,
     }
+
+
+def test_a_popular_friend_is_spread_over_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LISTERS", 3)
+    monkeypatch.setattr(graph, "PAIRS", 10)
+    edges = [(p, 100) for p in range(11)] + [(p, 101) for p in (2, 5, 7)]
+    got = {(r.person_a, r.person_b): r.common_friends for r in graph.common_friends(spark.createDataFrame(edges, "person long, friend long")).collect()}
+    assert got == {(a, b): [100, 101] if {a, b} <= {2, 5, 7} else [100] for a in range(11) for b in range(a + 1, 11)}
