@@ -12,23 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LISTERS = 1000
-"""People of one friend whose pairs a row makes; a popular friend is spread over several rows."""
+"""People of one friend whose pairs a row makes; a popular friend is spread over several rows and tasks."""
 PAIRS = 1 << 20
 """Pairs and friends that a task groups, about, so that it can sort them in memory."""
 
 
 def common_friends(edges: DataFrame) -> DataFrame:
     """``person_a < person_b`` with the sorted distinct friends both list."""
-    listed = edges.select("person", "friend").where("person is not null and friend is not null").distinct()
-    sizes = listed.groupBy("friend").agg(F.count(F.lit(1)).alias("n"))
-    total = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-    lists = listed.groupBy("friend").agg(F.sort_array(F.collect_list("person")).alias("people")).where(F.size("people") > 1)
+    listed = edges.select("person", "friend").where("person is not null and friend is not null")
+    # A set drops repeated edges where its list is made, which saves shuffling the edges for a distinct.
+    lists = listed.groupBy("friend").agg(F.sort_array(F.collect_set("person")).alias("people")).where(F.size("people") > 1)
+    n = F.size("people").cast("long")
+    total, most = lists.agg(F.sum(n * (n - 1) / 2), F.max(n)).first()
     starts = F.sequence(F.lit(1), F.size("people"), F.lit(LISTERS))
-    parts = lists.select("friend", "people", F.explode(starts).alias("start")).repartition("friend", "start")
+    parts = lists.select("friend", "people", F.explode(starts).alias("start"))
+    if (most or 0) > LISTERS:
+        parts = parts.repartition("friend", "start")
     places = F.sequence("start", F.least(F.col("start") + LISTERS - 1, F.size("people")))
     rows = parts.select("friend", "people", F.explode(places).alias("place")).where(F.col("place") < F.size("people"))
     later = F.slice("people", F.col("place") + 1, F.size("people"))
     rows = rows.select(F.element_at("people", F.col("place")).alias("person_a"), "friend", later.alias("later"))
-    pairs = rows.repartition(int(total) // PAIRS + 1, "person_a").select("person_a", F.explode("later").alias("person_b"), "friend")
-    # Edges are distinct, so a plain list already holds each friend once.
+    pairs = rows.repartition(int(total or 0) // PAIRS + 1, "person_a").select("person_a", F.explode("later").alias("person_b"), "friend")
+    # A friend's list names each person once, so a plain list already holds each friend once.
     return pairs.groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("friend")).alias("common_friends"))

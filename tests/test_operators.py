@@ -330,3 +330,14 @@ def test_a_popular_friend_is_spread_over_several_rows(spark, monkeypatch):
     edges = [(p, 100) for p in range(11)] + [(p, 101) for p in (2, 5, 7)]
     got = {(r.person_a, r.person_b): r.common_friends for r in graph.common_friends(spark.createDataFrame(edges, "person long, friend long")).collect()}
     assert got == {(a, b): [100, 101] if {a, b} <= {2, 5, 7} else [100] for a in range(11) for b in range(a + 1, 11)}
+
+
+def test_edges_are_shuffled_once_to_list_the_people_of_each_friend(spark):
+    rows = [(1, 7), (2, 7), (2, 7), (3, 7), (1, 8), (3, 8), (3, 8), (1, 9), (1, 9), (None, 7), (None, 7), (2, None), (3, None)]
+    edges = spark.createDataFrame(rows, "person long, friend long")
+    shared = graph.common_friends(edges.distinct())
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # by friend, then by person
+    for found in (shared, graph.common_friends(edges)):
+        assert {tuple(r[:2]): r.common_friends for r in found.collect()} == {(1, 2): [7], (1, 3): [7, 8], (2, 3): [7]}
+    assert graph.common_friends(edges.where("friend = 9")).count() == 0
