@@ -84,6 +84,46 @@ def test_session_reports_are_written_under_one_run_id(spark, sf_tiny, tmp_path):
     assert top.count() == 10
 
 
+def test_session_reports_read_the_actions_once_for_all_that_share_them(spark, tmp_path, monkeypatch):
+    # Made-up actions: a repeated one, one without a session, one with an unreadable time, one out of range.
+    fields = "date string, user_id long, session_id string, page_id long, action_time string, search_keyword string, click_category_id long, click_product_id long"
+    lists = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
+    rows = [
+        ("2026-03-02", 1, "a", 1, "2026-03-02 9:00:00", "tea", 7, 1),
+        ("2026-03-02", 1, "a", 1, "2026-03-02 9:00:00", "tea", 7, 1),
+        ("2026-03-02", 1, "a", 2, "2026-03-02 9:00:05", None, -1, None),
+        ("2026-02-01", 1, "a", 3, "2026-02-01 8:00:00", "old", 5, 1),
+        ("2026-03-02", 1, None, 1, "2026-03-02 9:30:00", None, 7, 1),
+        ("2026-03-03", 4, "d", 1, "soon", None, 8, 1),
+        ("2026-03-03", 2, "b", 1, "2026-03-03 9:00:00", None, 9, 1),
+    ]
+    actions = spark.createDataFrame(rows, fields).withColumns({c: F.lit("7,8" if c == "order_category_ids" else None).cast("string") for c in lists})
+    actions.write.parquet(str(tmp_path / "user_actions.parquet"))
+    people = [(1, 30), (2, 60), (4, 40), (4, 41), (None, 30)]
+    traits = {c: F.lit("x") for c in ("professional", "city", "sex")}
+    spark.createDataFrame(people, "user_id long, age int").withColumns(traits).write.parquet(str(tmp_path / "user_profiles.parquet"))
+    reads = {}
+    write = clickstream.write_report
+
+    def counting(df, output_dir, name, task_id):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").split("\n")
+        reads[name] = sum(leaf.startswith("Relation [") and "session_id" in leaf for leaf in leaves)
+        write(df, output_dir, name, task_id)
+
+    monkeypatch.setattr(clickstream, "write_report", counting)
+    row = clickstream.session_analysis_job(spark, str(tmp_path), output_dir=str(tmp_path / "out")).first()
+
+    def report(name, *columns):
+        return sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / name)).select(*columns).collect()), key=repr)
+
+    assert (row.session_count, row.visit_length_4s_6s_ratio, row.step_length_1_3_ratio) == (4, 0.25, 1.0)
+    assert report("session_random_extract", "session_id", "search_keywords", "click_category_ids") == [("a", "old,tea", "5,7"), (None, "", "7")]
+    assert report("top10_category", "rank", "category_id", "click_count", "order_count") == [(1, 7, 2, 4), (2, 8, 1, 4)]
+    assert report("top10_session", "category_id", "session_id", "click_count") == [(7, "a", 2), (8, "d", 1)]
+    assert report("session_detail", "session_id", "page_id") == [("a", 1), ("a", 1), ("a", 2), ("d", 1)]
+    assert reads == {"session_aggr_stat": 0, "session_random_extract": 0, "top10_category": 0, "top10_session": 0, "session_detail": 1}
+
+
 def test_session_report_prunes_dates(spark, tmp_path, sf_tiny):
     spark.read.parquet(os.path.join(sf_tiny, "user_actions.parquet")).write.partitionBy("date").parquet(str(tmp_path / "a"))
     actions = spark.read.parquet(str(tmp_path / "a")).withColumn("date", F.col("date").cast("string"))
